@@ -23,7 +23,7 @@ def yymmdd_to_date(c: Column, century: int = 1900) -> Column:
         F.pmod(F.floor(n / 100), F.lit(100)).cast("int"),
         F.pmod(n, F.lit(100)).cast("int"),
     )
-    return F.when(n.isNotNull(), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(n.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_to_iso(c: Column) -> Column:

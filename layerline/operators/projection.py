@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,13 @@ def column_issues(dataset: str, columns: list[str], spec: TableSpec) -> list[Col
     return issues
 
 
-def mapped_projection(df: DataFrame, spec: TableSpec, conform_types: bool = True) -> DataFrame:
+def mapped_projection(df: DataFrame, spec: TableSpec, conform_types: bool = True,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Silver columns in ordinal order, renamed and, by default, conformed to their types.
 
-    Unmapped columns are dropped. A missing mapped column is an error that
-    names every missing column.
+    Unmapped columns are dropped, except those named in ``keep``, which follow
+    the mapped ones unchanged. A missing mapped column is an error that names
+    every missing column.
     """
     missing = [c for c in spec.source_columns if c not in df.columns]
     if missing:
@@ -42,4 +45,4 @@ def mapped_projection(df: DataFrame, spec: TableSpec, conform_types: bool = True
         if conform_types:
             src = conform(src, df.schema[c.source].dataType, c.data_type, c.max_length, f"{spec.name}.{c.target}")
         cols.append(src.alias(c.target))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(f"`{k}`") for k in keep])

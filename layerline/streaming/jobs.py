@@ -194,3 +194,62 @@ HOURLY_VOLUME_SCHEMA = T.StructType([
     T.StructField("parsed", T.LongType()),
     T.StructField("amount_sum", T.DoubleType()),
 ])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what each stream job ends with, over a ``trans_messages``
+# (or ``trans_records``) view; the tests compare the jobs with them.
+# ---------------------------------------------------------------------------
+
+
+def _stream_sql() -> dict[str, str]:
+    from layerline.plans.silver import SILVER_TRANSACTIONS_SQL
+    from layerline.streaming.ingest import PARSED_TRANSACTIONS_SQL
+
+    fields = ", ".join(TRANSACTION_FIELDS)
+    parsed = f"({PARSED_TRANSACTIONS_SQL})"
+    typed_with_position = SILVER_TRANSACTIONS_SQL.replace(
+        "k_symbol, bank, TRY_CAST(account AS DECIMAL(10,0)) AS account\n",
+        "k_symbol, bank, TRY_CAST(account AS DECIMAL(10,0)) AS account, \"timestamp\", \"partition\", \"offset\"\n",
+    )
+    is_obj = ("COALESCE(CASE WHEN json_valid(decode(value)) THEN json_type(CASE WHEN json_valid(decode(value)) "
+              "THEN decode(value) END) = 'OBJECT' END, FALSE)")
+    nan = "lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')"
+    clean = {c: f"CASE WHEN {nan.format(c=c)} THEN NULL ELSE {c} END" for c in ("amount", "balance", "account")}
+    return {
+        "ingest": f"SELECT {fields} FROM {parsed}",
+        "quarantine": f"SELECT \"partition\", \"offset\", \"timestamp\", decode(value) AS raw FROM trans_messages "
+                      f"WHERE value IS NULL OR NOT {is_obj}",
+        "dedup": f"SELECT {fields} FROM (SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY \"timestamp\", "
+                 f"\"partition\", \"offset\") AS rn FROM {parsed} WHERE trans_id IS NOT NULL) WHERE rn = 1",
+        "upsert": f"SELECT {fields} FROM (SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY "
+                  f"\"timestamp\" DESC, \"partition\" DESC, \"offset\" DESC) AS rn FROM ({typed_with_position}) "
+                  f"WHERE trans_id IS NOT NULL) WHERE rn = 1",
+        "hourly": f"SELECT date_trunc('hour', m.\"timestamp\") AS window_start, count(*) AS messages, "
+                  f"count(*) FILTER (WHERE {is_obj}) AS parsed, sum(p.amount) AS amount_sum "
+                  f"FROM trans_messages m LEFT JOIN {parsed} p USING (\"partition\", \"offset\") GROUP BY 1",
+        "latest_balance": "SELECT account_id, date, trans_id, balance FROM (SELECT *, row_number() OVER (PARTITION "
+                          "BY account_id ORDER BY date DESC, trans_id DESC, balance DESC) AS rn FROM (SELECT CASE "
+                          "WHEN regexp_full_match(trim(account_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(account_id) "
+                          f"AS INTEGER) END AS account_id, date, trans_id, balance FROM {parsed}) WHERE account_id "
+                          "IS NOT NULL AND date IS NOT NULL AND trans_id IS NOT NULL AND balance IS NOT NULL) "
+                          "WHERE rn = 1",
+        "head": f"SELECT trans_id, account_id, date, type, operation, {clean['amount']} AS amount, "
+                f"{clean['balance']} AS balance, k_symbol, bank, {clean['account']} AS account "
+                "FROM trans_records ORDER BY trans_id LIMIT 500",
+        "file_to_landing": "SELECT trans_id, CAST(account_id AS VARCHAR) AS account_id, "
+                           "make_date(1900 + date // 10000, (date // 100) % 100, date % 100) AS date, type, operation, "
+                           f"{clean['amount']} AS amount, {clean['balance']} AS balance, k_symbol, bank, "
+                           f"CAST({clean['account']} AS BIGINT) AS account FROM trans_records",
+    }
+
+
+_SQL = _stream_sql()
+STREAM_INGEST_TRANSACTIONS_SQL = _SQL["ingest"]
+STREAM_CORRUPT_QUARANTINE_SQL = _SQL["quarantine"]
+STREAM_DEDUP_TRANSACTIONS_SQL = _SQL["dedup"]
+STREAM_UPSERT_SILVER_TRANSACTIONS_SQL = _SQL["upsert"]
+STREAM_HOURLY_VOLUME_SQL = _SQL["hourly"]
+STREAM_ACCOUNT_LATEST_BALANCE_SQL = _SQL["latest_balance"]
+HEAD_TRANSACTIONS_SQL = _SQL["head"]
+TRANSACTIONS_FILE_TO_LANDING_SQL = _SQL["file_to_landing"]

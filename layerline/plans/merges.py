@@ -156,3 +156,29 @@ def _dim_after_updates_sql() -> str:
 
 
 DIM_CLIENTS_AFTER_ACCOUNT_UPDATES_SQL = _dim_after_updates_sql()
+
+
+def _upsert_report_sql() -> str:
+    from layerline.plans.silver import SILVER_ACCOUNTS_SQL, SILVER_LOANS_SQL
+
+    merges = [
+        ("accounts", "account_id", SILVER_ACCOUNTS_SQL, SILVER_ACCOUNTS_SQL.replace("FROM accounts", "FROM account_updates")),
+        ("loans", "loan_id", SILVER_LOANS_SQL, SILVER_LOANS_SQL.replace("FROM loans", "FROM loan_updates")),
+    ]
+    ctes = ", ".join(f"t_{t} AS ({target}), b_{t} AS ({batch})" for t, _, target, batch in merges)
+    rows = []
+    for t, k, _, _ in merges:
+        updated = f"(SELECT count(*) FROM b_{t} WHERE {k} IN (SELECT {k} FROM t_{t}))::BIGINT"
+        inserted = (f"(SELECT count(*) FROM b_{t} WHERE {k} IS NULL OR {k} NOT IN "
+                    f"(SELECT {k} FROM t_{t} WHERE {k} IS NOT NULL))::BIGINT")
+        retained = (f"(SELECT count(*) FROM t_{t} WHERE {k} IS NULL OR {k} NOT IN "
+                    f"(SELECT {k} FROM b_{t} WHERE {k} IS NOT NULL))::BIGINT")
+        rows.append(
+            f"SELECT '{t}' AS \"table\", 'loaded' AS status, u AS updated, i AS inserted, r AS retained, "
+            f"u + i + r AS rows_after FROM (SELECT {updated} AS u, {inserted} AS i, {retained} AS r)"
+        )
+    return f"WITH {ctes} " + " UNION ALL ".join(rows)
+
+
+# The merge report of a run where both merges succeed.
+SILVER_UPSERT_ALL_SQL = _upsert_report_sql()

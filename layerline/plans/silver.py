@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerline.mapping import Mapping, banking_mapping
 from layerline.operators.cleaning import null_markers, preprocess
-from layerline.operators.merge import ORIGIN, keyed_upsert, latest_per_key, require_keys
+from layerline.operators.merge import ORIGIN, keyed_upsert, latest_per_key, merge_parts, require_keys
 from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import read_table
@@ -141,8 +141,7 @@ class SilverLoader:
 
         ``keys`` default to the mapping's key columns. With ``latest_by`` the
         batch is first reduced to its greatest version per key. The merged
-        table is staged, counted while it is written, then published; a failure
-        leaves the target as it was.
+        table is staged, then published; a failure leaves the target as it was.
         """
         table = self.mapping.table_for(dataset)
         try:
@@ -151,19 +150,16 @@ class SilverLoader:
             if latest_by is not None:
                 typed = self._latest(dataset, batch, keys, latest_by)
             target = self.table(table)
-            merged = keyed_upsert(target, typed, keys, with_origin=True)
-            obs = Observation(f"merge_{table}")
-            observed = merged.observe(
-                obs,
-                F.count_if(F.col(ORIGIN) == "updated").alias("updated"),
-                F.count_if(F.col(ORIGIN) == "inserted").alias("inserted"),
-                F.count_if(F.col(ORIGIN) == "retained").alias("retained"),
-            ).drop(ORIGIN)
-            path = self.lakehouse.stage(observed, self.database, table)
-            metrics = obs.get
-            self.lakehouse.point_to(self.database, table, path, self.spark.read.parquet(path))
-            u, i, r = (int(metrics.get(k, 0)) for k in ("updated", "inserted", "retained"))
-            return MergeResult(table, "loaded", u, i, r, u + i + r, None)
+            path = self.lakehouse.stage(keyed_upsert(target, typed, keys), self.database, table)
+            written = self.spark.read.parquet(path)
+            rows_after = written.count()
+            # The merged table is the batch plus the retained target rows, so
+            # two key-level counts give all three parts.
+            batch_rows = typed.count()
+            updated = merge_parts(target, typed, keys).updated.count()
+            self.lakehouse.point_to(self.database, table, path, written)
+            inserted, retained = batch_rows - updated, rows_after - batch_rows
+            return MergeResult(table, "loaded", updated, inserted, retained, rows_after, None)
         except Exception as exc:  # the target keeps its current version
             return MergeResult(table, "failed", None, None, None, None, _short_error(exc))
 
@@ -378,3 +374,11 @@ FROM ({PARSED_TRANSACTIONS_SQL})
 
 
 SILVER_TRANSACTIONS_SQL = _silver_transactions_sql()
+
+# The load report of a run where every table loads: one row per silver table
+# with the landing row count.
+SILVER_LOAD_ALL_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS \"table\", 'loaded' AS status, count(*)::BIGINT AS rows, NULL::VARCHAR AS error "
+    f"FROM {dataset}"
+    for dataset, table in [*BANKING_LANDING.items(), ("trans_messages", "transactions")]
+)

@@ -55,6 +55,21 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to a centre: no node is both, and no leaf has two centres.
+
+    Canonical edges point from the larger node to the smaller, so each star's
+    centre is then the smallest node of its component.
+    """
+    two_centres = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
+        F.col("src").alias("node")
+    )
+    both = edges.select(F.col("dst").alias("node")).join(
+        edges.select(F.col("src").alias("node")), "node", "left_semi"
+    )
+    return two_centres.unionByName(both).isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node that has an edge; ``component`` is the smallest node id.
 
@@ -63,17 +78,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     checkpoint_dir(edges.sparkSession)
     current = _canonical(edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))).checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        n = nxt.count()
-        if n == size and nxt.exceptAll(current).isEmpty():
-            current = nxt
-            break
-        current, size = nxt, n
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge joins a node to its component's smallest node.
-    labels = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
-    roots = current.select(F.col("dst").alias("node")).distinct().join(labels, "node", "left_anti")
-    return labels.unionByName(roots.select("node", F.col("node").alias("component")))
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _canonical(_small_star(_large_star(current))).checkpoint()
+        rounds += 1
+    # Every edge now joins a node to its component's smallest node.
+    leaves = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    centres = current.select(F.col("dst").alias("node")).distinct()
+    return leaves.unionByName(centres.select("node", F.col("node").alias("component")))

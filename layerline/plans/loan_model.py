@@ -13,8 +13,6 @@ the split is stable across runs and scales without sampling.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -91,31 +89,23 @@ def default_pipeline() -> Pipeline:
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
                            regParam=0.05, elasticNetParam=0.0),
     ])
 
 
-@dataclass(frozen=True)
-class TrainedModel:
-    model: PipelineModel
-    test_auc: float | None
-    train_rows: int
-    test_rows: int
+def train(features: DataFrame) -> PipelineModel:
+    """Fit the pipeline on the training split."""
+    return default_pipeline().fit(_with_weights(features.where(F.col("split") == "train")))
 
 
-def train(features: DataFrame) -> TrainedModel:
-    """Fit on the training split and measure area under ROC on the held-out split."""
-    train_df = _with_weights(features.where(F.col("split") == "train"))
-    model = default_pipeline().fit(train_df)
+def held_out_auc(model: PipelineModel, features: DataFrame) -> float | None:
+    """Area under ROC on the held-out split; None when it lacks one of the classes."""
     test_df = features.where(F.col("split") == "test")
-    test_rows = test_df.count()
-    auc = None
-    if test_rows and test_df.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(
-            model.transform(test_df)
-        )
-    return TrainedModel(model, auc, train_df.count(), test_rows)
+    if test_df.select("label").distinct().count() < 2:
+        return None
+    evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
+    return evaluator.evaluate(model.transform(test_df))
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -132,5 +122,4 @@ def loan_default_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on the loans of ``source_dir`` and score every loan, held-out ones included."""
     s = SilverFrames(spark, source_dir)
     features = loan_features(s.table("loans"), s.table("transactions")).checkpoint()
-    trained = train(features)
-    return score(trained.model, features)
+    return score(train(features), features)

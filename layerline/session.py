@@ -17,8 +17,9 @@ from pyspark.sql import SparkSession
 WAREHOUSE_CONF = "layerline.warehouse.dir"
 
 # Settings a job session should carry: adaptive execution re-plans joins and
-# partition counts from runtime sizes, splits skewed join partitions, and time
-# functions run in UTC.
+# partition counts from runtime sizes, splits skewed join partitions, time
+# functions run in UTC, and streaming state lives in RocksDB (off the JVM heap,
+# checkpointed incrementally) so large state does not stress garbage collection.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -26,11 +26,10 @@ def dataset_name(entry: Column) -> Column:
 
 
 def reader_format(entry: Column) -> Column:
-    """``csv``, ``parquet`` or NULL for an entry name, by its extension."""
-    lower = F.lower(entry)
+    """``csv``, ``parquet`` or NULL for an entry name, by its extension (case-sensitive)."""
     return (
-        F.when(lower.endswith(".csv"), F.lit("csv"))
-        .when(lower.endswith(".parquet") | ~entry.contains("."), F.lit("parquet"))
+        F.when(entry.endswith(".csv"), F.lit("csv"))
+        .when(entry.endswith(".parquet") | ~entry.contains("."), F.lit("parquet"))
     )
 
 
@@ -85,10 +84,9 @@ def read_landing(spark: SparkSession, path: str, fmt: str | None = None,
     """
     entry = path.rstrip("/").split("/")[-1]
     if fmt is None:
-        lower = entry.lower()
-        if lower.endswith(".csv"):
+        if entry.endswith(".csv"):
             fmt = "csv"
-        elif lower.endswith(".parquet") or "." not in entry:
+        elif entry.endswith(".parquet") or "." not in entry:
             fmt = "parquet"
         else:
             raise ValueError(f"no reader for landing entry {entry!r}")

@@ -96,6 +96,11 @@ class SilverLoader:
         df = preprocess(table, df)
         return mapped_projection(df, self.mapping.tables[table])
 
+    def create_table(self, table: str) -> DataFrame:
+        """Create silver ``table`` empty, with the mapping's columns and types, unless it exists."""
+        self.lakehouse.create_table(self.database, table, self.mapping.tables[table].schema)
+        return self.table(table)
+
     # -- full refresh ----------------------------------------------------------
     def refresh(self, dataset: str, df: DataFrame, markers: Iterable[str] = ()) -> LoadResult:
         """Replace the silver table of ``dataset``; report instead of raising on failure."""

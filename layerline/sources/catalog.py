@@ -117,6 +117,15 @@ class Lakehouse:
         self.spark.catalog.refreshTable(self.qualified(database, table))
         return PublishResult(f"{database}.{table}", location, self.read(database, table).count())
 
+    def create_table(self, database: str, table: str, schema) -> bool:
+        """Create an empty table with ``schema`` unless it exists; True when it was created."""
+        self.ensure_database(database)
+        if self.exists(database, table):
+            return False
+        empty = self.spark.createDataFrame([], schema)
+        self.point_to(database, table, self.stage(empty, database, table), empty)
+        return True
+
     def drop(self, database: str, table: str) -> None:
         """Forget the table in the catalog; its version folders stay on storage."""
         if self.exists(database, table):

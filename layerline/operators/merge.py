@@ -18,8 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORIGIN = "_merge_origin"
-
 
 def require_keys(keys: Sequence[str]) -> list[str]:
     keys = list(keys)
@@ -66,33 +64,16 @@ def merge_parts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Mer
     )
 
 
-def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                 with_origin: bool = False) -> DataFrame:
-    """The merged table. With ``with_origin`` each row carries ``_merge_origin``:
-    ``updated``, ``inserted`` or ``retained``."""
+def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merged table: every batch row, plus the target rows whose key the batch does not name."""
     keys = require_keys(keys)
     batch = _aligned(batch, target)
-    batch_keys = _key_set(batch, keys)
-    retained = target.join(batch_keys, keys, "left_anti").select(*target.columns)
-    if not with_origin:
-        return batch.unionByName(retained)
-    hits = _key_set(target, keys).withColumn("_hit", F.lit(True))
-    tagged = batch.join(hits, keys, "left").select(
-        *target.columns,
-        F.when(F.col("_hit"), F.lit("updated")).otherwise(F.lit("inserted")).alias(ORIGIN),
-    )
-    return tagged.unionByName(retained.withColumn(ORIGIN, F.lit("retained")))
+    retained = target.join(_key_set(batch, keys), keys, "left_anti").select(*target.columns)
+    return batch.unionByName(retained)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   drop_null_keys: bool = True) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple (lexicographic).
-
-    Implemented as ``max(struct(order..., row))`` per key, a hash aggregate with
-    map-side partial aggregation: a hot key is reduced inside each map task
-    before the shuffle, so it never lands whole in one task. Ties on ``order``
-    fall back to the remaining columns, which makes the choice deterministic.
-    """
+def _best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick,
+                  drop_null_keys: bool) -> DataFrame:
     keys = require_keys(keys)
     if drop_null_keys:
         for k in keys:
@@ -103,22 +84,24 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
         *[F.col(f"`{c}`").alias(c) for c in others],
     )
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    best = df.groupBy(*keys).agg(pick(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.`{c}`").alias(c) for c in others]).select(*df.columns)
 
 
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                   drop_null_keys: bool = True) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` tuple (lexicographic, NULL smallest).
+
+    Implemented as ``max(struct(order..., row))`` per key. Spark runs it as a
+    sort aggregate with a partial aggregation in every map task, so a hot key
+    is reduced to one row per task before the shuffle and never lands whole in
+    one task. Ties on ``order`` fall back to the remaining columns, which makes
+    the choice deterministic.
+    """
+    return _best_per_key(df, keys, order, F.max, drop_null_keys)
+
+
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      drop_null_keys: bool = True) -> DataFrame:
     """Like :func:`latest_per_key` with the smallest ``order`` tuple."""
-    keys = require_keys(keys)
-    if drop_null_keys:
-        for k in keys:
-            df = df.where(F.col(k).isNotNull())
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-        *[F.col(f"`{c}`").alias(c) for c in others],
-    )
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.`{c}`").alias(c) for c in others]).select(*df.columns)
+    return _best_per_key(df, keys, order, F.min, drop_null_keys)

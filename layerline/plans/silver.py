@@ -12,12 +12,11 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerline.mapping import Mapping, banking_mapping
 from layerline.operators.cleaning import null_markers, preprocess
-from layerline.operators.merge import ORIGIN, keyed_upsert, latest_per_key, merge_parts, require_keys
+from layerline.operators.merge import keyed_upsert, latest_per_key, merge_parts, require_keys
 from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import read_table
@@ -151,7 +150,7 @@ class SilverLoader:
         table = self.mapping.table_for(dataset)
         try:
             keys = require_keys(keys if keys is not None else self.mapping.tables[table].key_columns)
-            typed = self.prepare(dataset, batch.drop(*[c for c in batch.columns if c == ORIGIN]))
+            typed = self.prepare(dataset, batch)
             if latest_by is not None:
                 typed = self._latest(dataset, batch, keys, latest_by)
             target = self.table(table)

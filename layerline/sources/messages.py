@@ -81,7 +81,16 @@ class Topic:
         return self._file_reader(spark.readStream)
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
-        """Every message currently in the topic, as a batch DataFrame."""
+        """Every message currently in the topic, as a batch DataFrame.
+
+        Decoding messages costs far more than reading them, so when the scan
+        yields fewer splits than the cluster's default parallelism (a topic of
+        a few large files), the rows are first spread round-robin over that
+        many partitions. Inputs that are already well split are left alone.
+        """
+        return spread(self._read_batch(spark))
+
+    def _read_batch(self, spark: SparkSession) -> DataFrame:
         if self.is_broker:
             reader = (
                 spark.read.format("kafka")
@@ -94,3 +103,11 @@ class Topic:
         if not self.folder:
             raise ValueError("a topic needs bootstrap servers or a folder")
         return self._file_reader(spark.read)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the default parallelism when its scan has fewer partitions."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

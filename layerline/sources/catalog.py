@@ -126,6 +126,45 @@ class Lakehouse:
         self.point_to(database, table, self.stage(empty, database, table), empty)
         return True
 
+    # -- partitioned tables with per-partition versions ---------------------------
+    def partition_values(self, database: str, table: str) -> set[int]:
+        """Values of the single integer partition column that the catalog knows."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(database, table)}").collect()
+        return {int(r[0].split("=", 1)[1]) for r in rows}
+
+    def publish_partitions(self, df: DataFrame, database: str, table: str, partition_col: str,
+                           values: list[int]) -> None:
+        """Replace partitions ``values`` of an integer ``partition_col`` with the rows of ``df``, staged first.
+
+        The rows are written under a fresh version folder, then each touched
+        partition is pointed at its new folder with one catalog statement.
+        Untouched partitions are neither read nor rewritten. Each swap is
+        atomic on its own; rows whose key maps to one partition are therefore
+        never seen twice or missing.
+        """
+        self.ensure_database(database)
+        version = self._new_version(database, table)
+        df.write.mode("errorifexists").partitionBy(partition_col).parquet(version)
+        name = self.qualified(database, table)
+        if not self.exists(database, table):
+            data_cols = ", ".join(
+                f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition_col
+            )
+            part_type = df.schema[partition_col].dataType.simpleString()
+            self.spark.sql(
+                f"CREATE TABLE {name} ({data_cols}, `{partition_col}` {part_type}) USING parquet "
+                f"PARTITIONED BY (`{partition_col}`) LOCATION '{self.root}/{database}.db/{table}'"
+            )
+        known = self.partition_values(database, table)
+        for value in sorted(values):
+            spec = f"PARTITION (`{partition_col}` = {value})"
+            location = f"{version}/{partition_col}={value}"
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
+        self.spark.catalog.refreshTable(name)
+
     def drop(self, database: str, table: str) -> None:
         """Forget the table in the catalog; its version folders stay on storage."""
         if self.exists(database, table):

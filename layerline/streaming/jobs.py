@@ -40,13 +40,15 @@ from layerline.streaming.ingest import (
     read_landed_transactions,
     read_quarantine,
 )
-from layerline.streaming.merge_sink import KeyedMergeSink
+from layerline.streaming.merge_sink import KeyedMergeSink, range_bucket
 from layerline.streaming.publish import encode_transactions, head_rows, publish
 
 STREAM_ZONE = "stream_zone"
 POSITION = ["timestamp", "partition", "offset"]
 # Broker timestamps can run up to six hours backwards; one more hour of slack.
 LATE_MESSAGE_BOUND = "7 hours"
+# Transaction ids per partition of the stream-maintained transaction tables.
+TRANS_ID_RANGE = 1_000_000
 
 
 def _run_dir(spark: SparkSession, job: str) -> str:
@@ -91,27 +93,42 @@ def stream_corrupt_quarantine(spark: SparkSession, source_dir: str) -> DataFrame
     return read_quarantine(spark, quarantine)
 
 
+def dedup_transactions(spark: SparkSession, topic: Topic, database: str, table: str,
+                       checkpoint: str) -> DataFrame:
+    """Keep one row per transaction id in ``database.table``; the earliest message version wins."""
+    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["trans_id"], POSITION, keep="earliest",
+                          bucket=range_bucket("trans_id", TRANS_ID_RANGE))
+    parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
+    _drain_foreach(parsed.where(F.col("trans_id").isNotNull()), sink, checkpoint)
+    return Lakehouse(spark).read(database, table).select(*TRANSACTION_FIELDS)
+
+
+def upsert_silver_transactions(spark: SparkSession, topic: Topic, checkpoint: str,
+                               database: str = SILVER_ZONE, table: str = "transactions") -> DataFrame:
+    """Merge each micro-batch into silver transactions on trans_id; the latest message version wins."""
+    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["trans_id"], POSITION, keep="latest",
+                          bucket=range_bucket("trans_id", TRANS_ID_RANGE))
+    parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
+    typed = silver_typed_transactions(parsed).where(F.col("trans_id").isNotNull())
+    _drain_foreach(typed, sink, checkpoint)
+    spec = banking_mapping().tables["transactions"]
+    return Lakehouse(spark).read(database, table).select(*spec.target_columns)
+
+
 def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per transaction id; of differing messages the earliest (timestamp, partition, offset) wins."""
-    lake = Lakehouse(spark)
     table = f"transactions_dedup_{source_tag(source_dir)}"
-    sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["trans_id"], POSITION, keep="earliest")
-    sink.reset()
-    parsed = parse_transactions(transaction_topic(source_dir).read_stream(spark), keep_position=True)
-    _drain_foreach(parsed.where(F.col("trans_id").isNotNull()), sink, _run_dir(spark, "dedup"))
-    return lake.read(STREAM_ZONE, table).select(*TRANSACTION_FIELDS)
+    Lakehouse(spark).drop(STREAM_ZONE, table)
+    return dedup_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table, _run_dir(spark, "dedup"))
 
 
 def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver transactions kept current by merging each micro-batch on trans_id (latest message wins)."""
-    lake = Lakehouse(spark)
-    sink = KeyedMergeSink(lake, SILVER_ZONE, "transactions", ["trans_id"], POSITION, keep="latest")
-    sink.reset()
-    parsed = parse_transactions(transaction_topic(source_dir).read_stream(spark), keep_position=True)
-    typed = silver_typed_transactions(parsed).where(F.col("trans_id").isNotNull())
-    _drain_foreach(typed, sink, _run_dir(spark, "silver_upsert"))
-    spec = banking_mapping().tables["transactions"]
-    return lake.read(SILVER_ZONE, "transactions").select(*spec.target_columns)
+    """Silver transactions kept current by merging each micro-batch on trans_id (latest message wins).
+
+    The run starts from an empty target, as on the stream's first deployment.
+    """
+    Lakehouse(spark).drop(SILVER_ZONE, "transactions")
+    return upsert_silver_transactions(spark, transaction_topic(source_dir), _run_dir(spark, "silver_upsert"))
 
 
 def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,27 +10,37 @@ Streaming may re-run the last uncommitted batch) leaves the same table.
 - ``replace``: rows of the batch replace stored rows with the same key (for
   update-mode aggregations, whose batches carry the new totals).
 
-Every merge writes a new table version and then swaps the catalog location,
-so readers never see a half-merged table. The cost is a rewrite of the table
-per non-empty micro-batch; keep triggers coarse (``availableNow`` with source
-limits) for large tables.
+Every merge writes new files and then swaps catalog locations, so readers
+never see a half-merged table. Without a ``bucket`` the whole table is
+rewritten per non-empty micro-batch, which suits small tables (one row per
+hour or per account). With a ``bucket`` expression of the key, the table is
+partitioned by it and a micro-batch rewrites only the buckets its keys fall
+in: for keys that grow over time (transaction ids) a range bucket keeps each
+micro-batch on the newest few partitions, however large the table becomes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from layerline.operators.merge import earliest_per_key, keyed_upsert, latest_per_key
 from layerline.sources.catalog import Lakehouse
 
 _REDUCERS = {"latest": latest_per_key, "earliest": earliest_per_key}
+BUCKET = "_bucket"
+
+
+def range_bucket(key: str, width: int) -> Column:
+    """Bucket of an integer key by ranges of ``width`` consecutive values."""
+    return F.floor(F.col(key) / F.lit(width)).cast("long")
 
 
 class KeyedMergeSink:
     def __init__(self, lakehouse: Lakehouse, database: str, table: str, keys: Sequence[str],
-                 order: Sequence[str] = (), keep: str = "latest"):
+                 order: Sequence[str] = (), keep: str = "latest", bucket: Column | None = None):
         if keep not in ("latest", "earliest", "replace"):
             raise ValueError(f"unknown merge rule {keep!r}")
         if keep != "replace" and not order:
@@ -41,6 +51,12 @@ class KeyedMergeSink:
         self.keys = list(keys)
         self.order = list(order)
         self.keep = keep
+        self.bucket = bucket
+
+    @property
+    def columns_to_drop(self) -> list[str]:
+        """Bookkeeping columns a reader of the table should leave out."""
+        return [BUCKET] if self.bucket is not None else []
 
     def reset(self) -> None:
         """Start from an empty table (the next batch creates it)."""
@@ -49,18 +65,29 @@ class KeyedMergeSink:
     def _reduce(self, df: DataFrame) -> DataFrame:
         return _REDUCERS[self.keep](df, self.keys, self.order)
 
+    def _merge(self, current: DataFrame, incoming: DataFrame) -> DataFrame:
+        if self.keep == "replace":
+            return keyed_upsert(current, incoming, self.keys)
+        return self._reduce(current.unionByName(incoming.select(*current.columns)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         incoming = batch if self.keep == "replace" else self._reduce(batch)
         lake = self.lakehouse
         lake.ensure_database(self.database)
-        if not lake.exists(self.database, self.table):
-            lake.publish(incoming, self.database, self.table)
+        exists = lake.exists(self.database, self.table)
+        if self.bucket is None:
+            merged = self._merge(lake.read(self.database, self.table), incoming) if exists else incoming
+            lake.publish(merged, self.database, self.table)
             return
-        current = lake.read(self.database, self.table)
-        if self.keep == "replace":
-            merged = keyed_upsert(current, incoming, self.keys)
-        else:
-            merged = self._reduce(current.unionByName(incoming.select(*current.columns)))
-        lake.publish(merged, self.database, self.table)
+        incoming = incoming.withColumn(BUCKET, self.bucket).persist()
+        try:
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+            merged = incoming
+            if exists:
+                current = lake.read(self.database, self.table).where(F.col(BUCKET).isin(touched))
+                merged = self._merge(current, incoming)
+            lake.publish_partitions(merged, self.database, self.table, BUCKET, touched)
+        finally:
+            incoming.unpersist()

@@ -9,6 +9,7 @@ the catalog points at it, so a failed load keeps the previous table readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,7 +107,8 @@ class SilverLoader:
         table = self.mapping.table_for(dataset) if dataset in self.mapping else dataset
         try:
             self.lakehouse.ensure_database(self.database)
-            result = self.lakehouse.publish(self.prepare(dataset, df, markers), self.database, table)
+            result = self.lakehouse.publish(self.prepare(dataset, df, markers), self.database, table,
+                                            count_rows=True)
             return LoadResult(table, "loaded", result.rows, None)
         except Exception as exc:  # a failed table is reported, the others still load
             return LoadResult(table, "failed", None, _short_error(exc))
@@ -117,18 +119,24 @@ class SilverLoader:
             raise RuntimeError(f"silver load of {result.table} failed: {result.error}")
         return self.table(result.table)
 
-    def load_all(self, datasets: dict[str, Callable[[], DataFrame]]) -> list[LoadResult]:
-        """Refresh every dataset; a failing dataset (even one that cannot be read) does not stop the rest."""
-        results = []
-        for dataset, make in datasets.items():
-            try:
-                df = make()
-            except Exception as exc:
-                table = self.mapping.table_for(dataset) if dataset in self.mapping else dataset
-                results.append(LoadResult(table, "failed", None, _short_error(exc)))
-                continue
-            results.append(self.refresh(dataset, df))
-        return results
+    def _load_one(self, dataset: str, make: Callable[[], DataFrame]) -> LoadResult:
+        try:
+            df = make()
+        except Exception as exc:
+            table = self.mapping.table_for(dataset) if dataset in self.mapping else dataset
+            return LoadResult(table, "failed", None, _short_error(exc))
+        return self.refresh(dataset, df)
+
+    def load_all(self, datasets: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> list[LoadResult]:
+        """Refresh every dataset; a failing dataset (even one that cannot be read) does not stop the rest.
+
+        Tables are independent, so up to ``parallel`` loads run as concurrent
+        Spark jobs; results come back in the order of ``datasets``.
+        """
+        self.lakehouse.ensure_database(self.database)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = [pool.submit(self._load_one, d, make) for d, make in datasets.items()]
+            return [f.result() for f in futures]
 
     def report(self, results: list[LoadResult]) -> DataFrame:
         return self.spark.createDataFrame(

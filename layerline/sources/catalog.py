@@ -31,7 +31,7 @@ GOLD_ZONE = "gold_zone"
 class PublishResult:
     table: str
     location: str
-    rows: int
+    rows: int | None
 
 
 class Lakehouse:
@@ -95,13 +95,16 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
 
-    def publish(self, df: DataFrame, database: str, table: str,
-                partition_by: list[str] | None = None) -> PublishResult:
-        """Replace the table's rows and schema with ``df``, staged first (full refresh)."""
+    def publish(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None,
+                count_rows: bool = False) -> PublishResult:
+        """Replace the table's rows and schema with ``df``, staged first (full refresh).
+
+        With ``count_rows`` the written version is counted (from Parquet footers).
+        """
         path = self.stage(df, database, table, partition_by)
         written = self.spark.read.parquet(path)
         self.point_to(database, table, path, written)
-        return PublishResult(f"{database}.{table}", path, written.count())
+        return PublishResult(f"{database}.{table}", path, written.count() if count_rows else None)
 
     def append(self, df: DataFrame, database: str, table: str) -> PublishResult:
         """Add rows to the table, creating it on first use."""
@@ -115,7 +118,7 @@ class Lakehouse:
             "append"
         ).parquet(location)
         self.spark.catalog.refreshTable(self.qualified(database, table))
-        return PublishResult(f"{database}.{table}", location, self.read(database, table).count())
+        return PublishResult(f"{database}.{table}", location, None)
 
     def create_table(self, database: str, table: str, schema) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when it was created."""

@@ -22,7 +22,7 @@ from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import read_table
 from layerline.sources.messages import Topic
-from layerline.streaming.ingest import ingest_transactions, read_landed_transactions
+from layerline.streaming.ingest import ingest_transactions, parse_transactions, read_landed_transactions
 from layerline.session import source_tag
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -158,8 +158,9 @@ class SilverLoader:
         table = self.mapping.table_for(dataset)
         try:
             keys = require_keys(keys if keys is not None else self.mapping.tables[table].key_columns)
-            typed = self.prepare(dataset, batch)
-            if latest_by is not None:
+            if latest_by is None:
+                typed = self.prepare(dataset, batch)
+            else:
                 typed = self._latest(dataset, batch, keys, latest_by)
             target = self.table(table)
             path = self.lakehouse.stage(keyed_upsert(target, typed, keys), self.database, table)
@@ -243,8 +244,6 @@ class SilverFrames:
 
     def table(self, table: str) -> DataFrame:
         if table == "transactions":
-            from layerline.streaming.ingest import parse_transactions
-
             messages = transaction_topic(self.source_dir).read_batch(self.spark)
             return self._prepare("transactions", parse_transactions(messages))
         dataset = {v: k for k, v in BANKING_LANDING.items()}[table]

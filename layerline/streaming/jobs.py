@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from layerline.functions.conform import int_from_text
-from layerline.functions.json_codec import TRANSACTION_FIELDS, is_json_object, value_text
+from layerline.functions.json_codec import TRANSACTION_FIELDS, TRANSACTION_SCHEMA, is_json_object, value_text
 from layerline.mapping import banking_mapping
 from layerline.operators.cleaning import preprocess
 from layerline.operators.projection import mapped_projection
@@ -50,12 +50,33 @@ LATE_MESSAGE_BOUND = "7 hours"
 # Transaction ids per partition of the stream-maintained transaction tables.
 TRANS_ID_RANGE = 1_000_000
 
+HOURLY_VOLUME_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("messages", T.LongType()),
+    T.StructField("parsed", T.LongType()),
+    T.StructField("amount_sum", T.DoubleType()),
+])
+LATEST_BALANCE_SCHEMA = T.StructType([
+    T.StructField("account_id", T.IntegerType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("trans_id", T.LongType()),
+    T.StructField("balance", T.DoubleType()),
+])
+
 
 def _run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job (its checkpoints)."""
     return f"{Lakehouse(spark).root}/runs/{job}/{uuid.uuid4().hex}"
 
 
+def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> DataFrame:
+    """The sink table, or no rows of ``schema`` when no micro-batch ever created it (empty topic)."""
+    lake = Lakehouse(spark)
+    if lake.exists(database, table):
+        return lake.read(database, table).select(*schema.fieldNames())
+    return spark.createDataFrame([], schema)
+
+
 def _drain_foreach(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> int:
     query = (
         stream.writeStream.outputMode(output_mode)
@@ -100,7 +121,7 @@ def dedup_transactions(spark: SparkSession, topic: Topic, database: str, table:
                           bucket=range_bucket("trans_id", TRANS_ID_RANGE))
     parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
     _drain_foreach(parsed.where(F.col("trans_id").isNotNull()), sink, checkpoint)
-    return Lakehouse(spark).read(database, table).select(*TRANSACTION_FIELDS)
+    return _read_or_empty(spark, database, table, TRANSACTION_SCHEMA)
 
 
 def upsert_silver_transactions(spark: SparkSession, topic: Topic, checkpoint: str,
@@ -111,8 +132,7 @@ def upsert_silver_transactions(spark: SparkSession, topic: Topic, checkpoint: st
     parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
     typed = silver_typed_transactions(parsed).where(F.col("trans_id").isNotNull())
     _drain_foreach(typed, sink, checkpoint)
-    spec = banking_mapping().tables["transactions"]
-    return Lakehouse(spark).read(database, table).select(*spec.target_columns)
+    return _read_or_empty(spark, database, table, banking_mapping().tables["transactions"].schema)
 
 
 def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +175,7 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["window_start"], keep="replace")
     sink.reset()
     _drain_foreach(hourly, sink, _run_dir(spark, "hourly"), output_mode="update")
-    return lake.read(STREAM_ZONE, table)
+    return _read_or_empty(spark, STREAM_ZONE, table, HOURLY_VOLUME_SCHEMA)
 
 
 def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +195,7 @@ def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataF
     sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["account_id"], keep="replace")
     sink.reset()
     _drain_foreach(latest, sink, _run_dir(spark, "latest_balance"), output_mode="update")
-    return lake.read(STREAM_ZONE, table)
+    return _read_or_empty(spark, STREAM_ZONE, table, LATEST_BALANCE_SCHEMA)
 
 
 def publish_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,14 +225,6 @@ def transactions_file_to_landing(spark: SparkSession, source_dir: str) -> DataFr
     return read_landed_transactions(spark, sink)
 
 
-HOURLY_VOLUME_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("messages", T.LongType()),
-    T.StructField("parsed", T.LongType()),
-    T.StructField("amount_sum", T.DoubleType()),
-])
-
-
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating what each stream job ends with, over a ``trans_messages``
 # (or ``trans_records``) view; the tests compare the jobs with them.

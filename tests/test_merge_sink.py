@@ -65,3 +65,17 @@ def test_dedup_stream_over_many_micro_batches(spark, odd, duck_odd, tmp_path):
     assert_same_rows(out, duck_odd.execute(jobs.STREAM_DEDUP_TRANSACTIONS_SQL).fetchall())
     upserted = jobs.upsert_silver_transactions(spark, topic, str(tmp_path / "ck2"), "sink_tests", "upsert_many")
     assert_same_rows(upserted, duck_odd.execute(jobs.STREAM_UPSERT_SILVER_TRANSACTIONS_SQL).fetchall())
+
+
+def test_stream_jobs_on_an_empty_topic(spark, sf001, tmp_path):
+    from layerline.sources.landing import read_table
+    from layerline.sources.messages import Topic
+    from layerline.streaming import jobs
+
+    folder = str(tmp_path / "topic")
+    read_table(spark, sf001, "trans_messages").limit(0).write.parquet(folder)
+    topic = Topic.files(folder)
+    out = jobs.dedup_transactions(spark, topic, "sink_tests", "dedup_empty", str(tmp_path / "ck"))
+    assert out.count() == 0 and out.columns[0] == "trans_id"
+    upserted = jobs.upsert_silver_transactions(spark, topic, str(tmp_path / "ck2"), "sink_tests", "upsert_empty")
+    assert upserted.count() == 0 and len(upserted.columns) == 10

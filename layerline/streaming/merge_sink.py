@@ -86,7 +86,13 @@ class KeyedMergeSink:
             touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             merged = incoming
             if exists:
-                current = lake.read(self.database, self.table).where(F.col(BUCKET).isin(touched))
+                current = lake.read(self.database, self.table)
+                if BUCKET not in current.columns:
+                    raise ValueError(
+                        f"{self.database}.{self.table} exists but was not written by a bucketed merge; "
+                        "drop it or merge into another table"
+                    )
+                current = current.where(F.col(BUCKET).isin(touched))
                 merged = self._merge(current, incoming)
             lake.publish_partitions(merged, self.database, self.table, BUCKET, touched)
         finally:

@@ -79,3 +79,16 @@ def test_stream_jobs_on_an_empty_topic(spark, sf001, tmp_path):
     assert out.count() == 0 and out.columns[0] == "trans_id"
     upserted = jobs.upsert_silver_transactions(spark, topic, str(tmp_path / "ck2"), "sink_tests", "upsert_empty")
     assert upserted.count() == 0 and len(upserted.columns) == 10
+
+
+def test_bucketed_sink_refuses_a_foreign_table(spark):
+    import pytest
+
+    lake = Lakehouse(spark)
+    lake.drop("sink_tests", "foreign")
+    lake.publish(spark.createDataFrame([(1, "x", _ts(1), 0, 1)], SCHEMA), "sink_tests", "foreign")
+    sink = KeyedMergeSink(lake, "sink_tests", "foreign", ["trans_id"], ["timestamp", "partition", "offset"],
+                          keep="latest", bucket=range_bucket("trans_id", 10))
+    with pytest.raises(ValueError, match="not written by a bucketed merge"):
+        sink(spark.createDataFrame([(1, "y", _ts(2), 0, 2)], SCHEMA), 0)
+    assert _rows(lake.read("sink_tests", "foreign")) == [(1, "x")]

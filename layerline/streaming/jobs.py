@@ -172,7 +172,8 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         .select(F.col("window.start").alias("window_start"), "messages", "parsed", "amount_sum")
     )
-    sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["window_start"], keep="replace")
+    day = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(86400)).cast("long")
+    sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["window_start"], keep="replace", bucket=day)
     sink.reset()
     _drain_foreach(hourly, sink, _run_dir(spark, "hourly"), output_mode="update")
     return _read_or_empty(spark, STREAM_ZONE, table, HOURLY_VOLUME_SCHEMA)

@@ -151,11 +151,9 @@ def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> D
     return upsert_silver_transactions(spark, transaction_topic(source_dir), _run_dir(spark, "silver_upsert"))
 
 
-def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Messages, parsed messages and amount sum per broker-time UTC hour."""
-    lake = Lakehouse(spark)
-    table = f"hourly_volume_{source_tag(source_dir)}"
-    messages = transaction_topic(source_dir).read_stream(spark)
+def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str, checkpoint: str) -> DataFrame:
+    """Messages, parsed messages and amount sum per broker-time UTC hour, kept in ``database.table``."""
+    messages = topic.read_stream(spark)
     text = value_text(F.col("value"))
     parsed = messages.select(
         "timestamp",
@@ -173,17 +171,15 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
         .select(F.col("window.start").alias("window_start"), "messages", "parsed", "amount_sum")
     )
     day = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(86400)).cast("long")
-    sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["window_start"], keep="replace", bucket=day)
-    sink.reset()
-    _drain_foreach(hourly, sink, _run_dir(spark, "hourly"), output_mode="update")
-    return _read_or_empty(spark, STREAM_ZONE, table, HOURLY_VOLUME_SCHEMA)
+    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["window_start"], keep="replace", bucket=day)
+    _drain_foreach(hourly, sink, checkpoint, output_mode="update")
+    return _read_or_empty(spark, database, table, HOURLY_VOLUME_SCHEMA)
 
 
-def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per account: date, trans_id and balance of its newest message (greatest date, then trans_id)."""
-    lake = Lakehouse(spark)
-    table = f"account_latest_balance_{source_tag(source_dir)}"
-    parsed = parse_transactions(transaction_topic(source_dir).read_stream(spark))
+def account_latest_balance(spark: SparkSession, topic: Topic, database: str, table: str,
+                           checkpoint: str) -> DataFrame:
+    """Per account: date, trans_id and balance of its newest message, kept in ``database.table``."""
+    parsed = parse_transactions(topic.read_stream(spark))
     valid = parsed.select(
         int_from_text(F.col("account_id")).alias("account_id"), "date", "trans_id", "balance"
     ).where(
@@ -193,10 +189,24 @@ def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataF
     latest = valid.groupBy("account_id").agg(F.max(F.struct("date", "trans_id", "balance")).alias("m")).select(
         "account_id", "m.date", "m.trans_id", "m.balance"
     )
-    sink = KeyedMergeSink(lake, STREAM_ZONE, table, ["account_id"], keep="replace")
-    sink.reset()
-    _drain_foreach(latest, sink, _run_dir(spark, "latest_balance"), output_mode="update")
-    return _read_or_empty(spark, STREAM_ZONE, table, LATEST_BALANCE_SCHEMA)
+    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["account_id"], keep="replace")
+    _drain_foreach(latest, sink, checkpoint, output_mode="update")
+    return _read_or_empty(spark, database, table, LATEST_BALANCE_SCHEMA)
+
+
+def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages, parsed messages and amount sum per broker-time UTC hour."""
+    table = f"hourly_volume_{source_tag(source_dir)}"
+    Lakehouse(spark).drop(STREAM_ZONE, table)
+    return hourly_volume(spark, transaction_topic(source_dir), STREAM_ZONE, table, _run_dir(spark, "hourly"))
+
+
+def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account: date, trans_id and balance of its newest message (greatest date, then trans_id)."""
+    table = f"account_latest_balance_{source_tag(source_dir)}"
+    Lakehouse(spark).drop(STREAM_ZONE, table)
+    return account_latest_balance(spark, transaction_topic(source_dir), STREAM_ZONE, table,
+                                  _run_dir(spark, "latest_balance"))
 
 
 def publish_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from layerline.sources.catalog import Lakehouse
 from layerline.streaming.merge_sink import KeyedMergeSink, range_bucket
 
@@ -92,3 +94,24 @@ def test_bucketed_sink_refuses_a_foreign_table(spark):
     with pytest.raises(ValueError, match="not written by a bucketed merge"):
         sink(spark.createDataFrame([(1, "y", _ts(2), 0, 2)], SCHEMA), 0)
     assert _rows(lake.read("sink_tests", "foreign")) == [(1, "x")]
+
+
+def test_aggregating_streams_over_time_ordered_micro_batches(spark, odd, duck_odd, tmp_path):
+    from pyspark.sql import Window
+
+    from layerline.sources.landing import read_table
+    from layerline.sources.messages import Topic
+    from layerline.streaming import jobs
+    from tests.support import assert_same_rows
+
+    folder = str(tmp_path / "topic")
+    messages = read_table(spark, odd, "trans_messages")
+    # four time slices, each holding a quarter of every partition, as a broker delivers them
+    sliced = messages.withColumn("slice", F.ntile(4).over(Window.partitionBy("partition").orderBy("offset")))
+    for q in range(1, 5):
+        sliced.where(F.col("slice") == q).drop("slice").coalesce(1).write.mode("append").parquet(folder)
+    topic = Topic.files(folder, maxFilesPerTrigger="1")
+    hourly = jobs.hourly_volume(spark, topic, "sink_tests", "hourly_many", str(tmp_path / "ck"))
+    assert_same_rows(hourly, duck_odd.execute(jobs.STREAM_HOURLY_VOLUME_SQL).fetchall())
+    latest = jobs.account_latest_balance(spark, topic, "sink_tests", "latest_many", str(tmp_path / "ck2"))
+    assert_same_rows(latest, duck_odd.execute(jobs.STREAM_ACCOUNT_LATEST_BALANCE_SQL).fetchall())

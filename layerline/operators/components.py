@@ -38,7 +38,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
+    """Link u and its smaller neighbours to the smallest of them.
+
+    The output is canonical already: every edge points from a larger node to a
+    smaller one, without repeats.
+    """
     oriented = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
@@ -82,7 +86,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     while not _is_star_forest(current):
         if rounds == max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        current = _canonical(_small_star(_large_star(current))).checkpoint()
+        current = _small_star(_large_star(current)).checkpoint()
         rounds += 1
     # Every edge now joins a node to its component's smallest node.
     leaves = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))

@@ -61,3 +61,31 @@ def test_households_match_brute_force(spark, odd):
     want = brute_force(clients, links)
     got = {r.client_id: (r.household_id, r.household_size) for r in client_households_job(spark, odd).collect()}
     assert got == want
+
+
+def test_components_random_graph_with_a_hub(spark):
+    import random
+
+    rng = random.Random(7)
+    edges = [(rng.randrange(3000), rng.randrange(3000)) for _ in range(1400)]
+    edges += [(5000, rng.randrange(3000)) for _ in range(700)]  # one hub holds a third of the edges
+    edges += [(i, i + 1) for i in range(6000, 6300)]  # and one long chain
+    df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        parent[find(a)] = find(b)
+    members = {}
+    for node in {n for e in edges for n in e if e[0] != e[1]}:
+        members.setdefault(find(node), []).append(node)
+    want = {n: min(ms) for ms in members.values() for n in ms}
+    assert got == want

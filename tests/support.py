@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference rows."""
+"""Row comparison between Spark results and the rows a DuckDB statement expects."""
 
 from __future__ import annotations
 

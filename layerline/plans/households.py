@@ -50,5 +50,6 @@ def client_households(clients: DataFrame, disps: DataFrame, accounts: DataFrame)
 
 
 def client_households_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Household id and size per client: components of the client-account graph."""
     s = SilverFrames(spark, source_dir)
     return client_households(s.table("clients"), s.table("disps"), s.table("accounts"))

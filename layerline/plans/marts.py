@@ -143,31 +143,37 @@ def client_product_summary(clients: DataFrame, disps: DataFrame, accounts: DataF
 
 
 def dim_accounts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account dimension: district, region, owner and number of dispositions per account."""
     s = SilverFrames(spark, source_dir)
     return dim_accounts(s.table("accounts"), s.table("disps"), s.table("districts"))
 
 
 def dim_cards_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Card dimension: issue date, holder, account and disposition type per card."""
     s = SilverFrames(spark, source_dir)
     return dim_cards(s.table("cards"), s.table("disps"))
 
 
 def fact_transactions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transaction fact: ingested transactions with their account's district and owner."""
     s = SilverFrames(spark, source_dir)
     return fact_transactions(s.table("transactions"), s.table("accounts"), s.table("disps"))
 
 
 def fact_loans_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan fact: loans with their account's district, region and owner."""
     s = SilverFrames(spark, source_dir)
     return fact_loans(s.table("loans"), s.table("accounts"), s.table("disps"), s.table("districts"))
 
 
 def fact_payment_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Standing order fact: payment orders with their account's district and owner."""
     s = SilverFrames(spark, source_dir)
     return fact_payment_orders(s.table("orders"), s.table("accounts"), s.table("disps"))
 
 
 def client_product_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Owned and authorized accounts, cards and loans per client."""
     s = SilverFrames(spark, source_dir)
     return client_product_summary(s.table("clients"), s.table("disps"), s.table("accounts"), s.table("cards"),
                                   s.table("loans"))

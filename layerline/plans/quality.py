@@ -127,11 +127,13 @@ def _landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def duplicate_keys_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values found in more than one landing row, exact repeats told from conflicting versions."""
     parts = [duplicate_keys(_landing(spark, source_dir, t), k, t) for t, k in BANKING_KEYS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def dangling_references_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference values in landing tables that point to no parent row."""
     parts = [
         dangling_references(read_table(spark, source_dir, c), cc, read_table(spark, source_dir, p), pk, f"{c}.{cc}")
         for c, cc, p, pk in BANKING_REFERENCES
@@ -140,6 +142,7 @@ def dangling_references_report(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def loan_amount_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans whose amount is not the instalment times the duration."""
     return loan_amount_mismatches(read_table(spark, source_dir, "loans"))
 
 
@@ -150,6 +153,7 @@ MAPPED_DATASETS = [
 
 
 def mapping_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mapped columns missing from each landing dataset, and columns the mapping does not know."""
     datasets = {d: read_table(spark, source_dir, d) for d in MAPPED_DATASETS}
     return mapping_issues(spark, datasets, banking_mapping())
 

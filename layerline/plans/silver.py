@@ -282,18 +282,22 @@ def silver_districts_null_markers(spark: SparkSession, source_dir: str) -> DataF
 
 
 def silver_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts into silver by the column mapping."""
     return _refresh_from_landing(spark, source_dir, "accounts")
 
 
 def silver_disps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dispositions, the client-account bridge, into silver by the column mapping."""
     return _refresh_from_landing(spark, source_dir, "disps")
 
 
 def silver_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards into silver by the column mapping."""
     return _refresh_from_landing(spark, source_dir, "cards")
 
 
 def silver_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans into silver by the column mapping, payments rounded to whole units."""
     return _refresh_from_landing(spark, source_dir, "loans")
 
 

@@ -14,6 +14,7 @@ consumed every message) and rewrites silver and gold with the same rows.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ from layerline.sources.landing import read_table
 from layerline.streaming.ingest import ingest_transactions, read_landed_transactions
 
 
+log = logging.getLogger(__name__)
+
+
 class SilverLoadFailed(RuntimeError):
     def __init__(self, failed: list[LoadResult]):
         self.failed = failed
@@ -51,6 +55,8 @@ def run_daily(spark: SparkSession, source_dir: str) -> DailyRun:
     readers = {name: (lambda n=name: read_table(spark, source_dir, n)) for name in BANKING_LANDING}
     readers["transactions"] = lambda: read_landed_transactions(spark, sink)
     results = loader.load_all(readers)
+    for r in results:
+        log.info("silver %s: %s rows=%s error=%s", r.table, r.status, r.rows, r.error)
     failed = [r for r in results if r.status != "loaded"]
     if failed:
         raise SilverLoadFailed(failed)

@@ -39,16 +39,23 @@ QUARANTINE_SCHEMA = T.StructType([
 POSITION_COLUMNS = ["partition", "offset", "timestamp"]
 
 
-def parse_transactions(messages: DataFrame, keep_position: bool = False) -> DataFrame:
+def parse_transactions(messages: DataFrame, keep_position: bool = False,
+                       corrupt_column: str | None = None) -> DataFrame:
     """The ten transaction fields of each message; bad messages give a row of NULLs.
 
     With ``keep_position`` the message's ``partition``, ``offset`` and broker
-    ``timestamp`` are kept after the fields.
+    ``timestamp`` are kept after the fields. With ``corrupt_column`` a column of
+    that name holds the message text when it is not one JSON object (NULL
+    otherwise), so bad input stays visible next to its empty row.
     """
-    parsed = decode_json(value_text(F.col("value"))).alias("_m")
+    text = value_text(F.col("value"))
     extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
+    if corrupt_column:
+        extra.append(F.when(~is_json_object(text), text).alias(corrupt_column))
+    parsed = decode_json(text).alias("_m")
+    kept = [c for c in POSITION_COLUMNS if keep_position] + ([corrupt_column] if corrupt_column else [])
     return messages.select(parsed, *extra).select(
-        *[F.col(f"_m.{f}").alias(f) for f in TRANSACTION_FIELDS], *extra
+        *[F.col(f"_m.{f}").alias(f) for f in TRANSACTION_FIELDS], *[F.col(c) for c in kept]
     )
 
 

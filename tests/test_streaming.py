@@ -85,3 +85,16 @@ def test_is_json_object(spark):
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(
         is_json_object(F.col("t"))).collect()]
     assert got == [True, False, False, False, False, False, False, True]
+
+
+def test_parse_keeps_corrupt_text_on_request(spark):
+    from layerline.streaming.ingest import parse_transactions
+
+    # made-up message values: one good, one cut off, one not JSON, one missing
+    values = ['{"trans_id": 7, "account_id": 968, "date": 930101}', '{"trans_id": 8, "amo', "heartbeat", None]
+    messages = spark.createDataFrame([(v.encode() if v else None,) for v in values], "value binary")
+    rows = parse_transactions(messages, corrupt_column="_corrupt_record").collect()
+    assert [(r.trans_id, r.account_id, r.date, r._corrupt_record) for r in rows] == [
+        (7, "968", None, None), (None, None, None, '{"trans_id": 8, "amo'), (None, None, None, "heartbeat"),
+        (None, None, None, None),
+    ]

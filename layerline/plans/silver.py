@@ -20,7 +20,7 @@ from layerline.operators.cleaning import null_markers, preprocess
 from layerline.operators.merge import keyed_upsert, latest_per_key, merge_parts, require_keys
 from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
-from layerline.sources.landing import read_table
+from layerline.sources.landing import landing_scan, read_landing, read_table
 from layerline.sources.messages import Topic
 from layerline.streaming.ingest import ingest_transactions, parse_transactions, read_landed_transactions
 from layerline.session import source_tag
@@ -138,6 +138,26 @@ class SilverLoader:
             futures = [pool.submit(self._load_one, d, make) for d, make in datasets.items()]
             return [f.result() for f in futures]
 
+    def load_folder(self, folder: str, parallel: int = 4) -> list[LoadResult]:
+        """Scan a landing folder and refresh the silver table of every dataset the mapping knows.
+
+        Each entry is read by the reader its name implies (CSV with a header and
+        inferred types, or Parquet). Entries without a reader or without a
+        mapping are reported as failed instead of stopping the load. Only the
+        entry list (one row per dataset) reaches the driver.
+        """
+        entries = landing_scan(self.spark, folder).collect()
+        readers: dict[str, Callable[[], DataFrame]] = {}
+        results: list[LoadResult] = []
+        for e in sorted(entries, key=lambda r: r["name"]):
+            if e["format"] is None:
+                results.append(LoadResult(e["name"], "failed", None, f"no reader for {e['path']}"))
+            elif e["name"] not in self.mapping:
+                results.append(LoadResult(e["name"], "failed", None, f"no mapping for dataset {e['name']}"))
+            else:
+                readers[e["name"]] = lambda p=e["path"], f=e["format"]: read_landing(self.spark, p, f)
+        return self.load_all(readers, parallel) + results
+
     def report(self, results: list[LoadResult]) -> DataFrame:
         return self.spark.createDataFrame(
             [(r.table, r.status, r.rows, r.error) for r in results], LOAD_REPORT_SCHEMA

@@ -36,3 +36,23 @@ def test_csv_read_infers_types(spark, tmp_path):
         ("status", "string"),
     ]
     assert sorted(tuple(r) for r in df.collect()) == rows
+
+
+def test_load_folder_loads_mapped_entries_and_reports_others(spark, sf001, tmp_path):
+    from layerline.plans.silver import SilverLoader
+    from layerline.sources.landing import read_table
+
+    folder = tmp_path / "landing"
+    read_table(spark, sf001, "accounts").write.parquet(str(folder / "accounts.parquet"))
+    read_table(spark, sf001, "bank_clients").write.parquet(str(folder / "bank_clients"))
+    read_table(spark, sf001, "loans").write.option("header", "true").csv(str(folder / "loans.csv"))
+    read_table(spark, sf001, "cards").write.json(str(folder / "cards.json"))
+    read_table(spark, sf001, "events").write.parquet(str(folder / "events.parquet"))
+    loader = SilverLoader(spark, database="folder_zone")
+    got = {r.table: (r.status, r.rows) for r in loader.load_folder(str(folder))}
+    n = {t: read_table(spark, sf001, t).count() for t in ("accounts", "bank_clients", "loans")}
+    assert got["accounts"] == ("loaded", n["accounts"])
+    assert got["clients"] == ("loaded", n["bank_clients"])
+    assert got["loans"] == ("loaded", n["loans"])
+    assert got["cards"][0] == "failed" and got["events"][0] == "failed"
+    assert loader.table("clients").columns == ["client_id", "district_id", "gender", "dob"]

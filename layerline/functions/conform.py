@@ -26,14 +26,39 @@ def nan_to_null(c: Column) -> Column:
 def round_to_decimal(c: Column, dtype: T.DecimalType, source: T.DataType | None = None) -> Column:
     """Round to the decimal's scale, halves away from zero; NaN becomes NULL.
 
-    A value too large for the precision raises an error under ANSI mode, which
-    fails the load instead of silently storing NULL.
+    Use :func:`conform` for loads: it also fails on values too large for the
+    precision, whatever the session's ANSI setting.
     """
     if source is not None and isinstance(source, _FRACTIONAL):
         c = nan_to_null(c)
     return c.cast(dtype)
 
 
+_INTEGRAL_RANGES = {
+    T.ByteType: (-(2**7), 2**7 - 1),
+    T.ShortType: (-(2**15), 2**15 - 1),
+    T.IntegerType: (-(2**31), 2**31 - 1),
+    T.LongType: (-(2**63), 2**63 - 1),
+}
+
+
+def check_range(c: Column, target: T.DataType, label: str, fractional_source: bool = False) -> Column:
+    """``c`` unchanged, or an error when it cannot be stored in ``target`` (any ANSI setting).
+
+    Integral targets fail outside their range; decimal targets fail when the
+    value rounded to the scale needs more digits than the precision allows.
+    """
+    if isinstance(target, T.DecimalType):
+        limit = 10 ** (target.precision - target.scale)
+        bound = F.lit(limit - 0.5 * 10 ** (-target.scale)) if fractional_source else F.lit(limit)
+        bad = F.abs(c) >= bound
+    else:
+        lo, hi = _INTEGRAL_RANGES[type(target)]
+        bad = (c < F.lit(lo)) | (c > F.lit(hi))
+    message = f"value of {label} does not fit {target.simpleString()}"
+    return F.when(c.isNotNull() & bad, F.raise_error(F.lit(message))).otherwise(c)
+
+
 def check_length(c: Column, max_length: int, label: str) -> Column:
     """The text itself, or an error naming ``label`` when it exceeds ``max_length``."""
     message = F.concat(
@@ -48,15 +73,21 @@ def conform(c: Column, source_type: T.DataType, target_type: T.DataType,
     """Cast one landing column to its declared silver type with explicit checks.
 
     - decimals round halves away from zero, NaN becomes NULL, overflow fails;
-    - integers narrow with an overflow error (ANSI cast);
+    - integers narrow with an overflow error;
     - text keeps its value and fails when longer than its declared length.
     """
+    numeric_source = isinstance(source_type, T.NumericType)
     if isinstance(target_type, T.DecimalType):
-        out = round_to_decimal(c, target_type, source_type)
+        fractional = isinstance(source_type, _FRACTIONAL)
+        value = nan_to_null(c) if fractional else c
+        checked = check_range(value, target_type, label, fractional) if numeric_source else value
+        out = checked.cast(target_type)
     elif isinstance(target_type, T.StringType):
         out = c if isinstance(source_type, T.StringType) else c.cast("string")
     elif source_type == target_type:
         out = c
+    elif type(target_type) in _INTEGRAL_RANGES and numeric_source:
+        out = check_range(c, target_type, label).cast(target_type)
     else:
         out = c.cast(target_type)
     if max_length is not None:

@@ -123,3 +123,28 @@ def test_load_all_continues_after_failure(spark, sf01):
     results = {r.table: r for r in loader.load_all(datasets)}
     assert results["cards"].status == "failed" and "vanished" in results["cards"].error
     assert results["accounts"].status == "loaded"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflow_fails_in_any_session(spark, ansi):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from layerline.functions.conform import conform
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        ok = spark.createDataFrame([(2**31 - 1, 9999999999.4), (None, float("nan"))], "i long, d double")
+        rows = ok.select(conform(F.col("i"), T.LongType(), T.IntegerType(), label="t.i"),
+                         conform(F.col("d"), T.DoubleType(), T.DecimalType(10, 0), label="t.d")).collect()
+        assert rows[0][0] == 2**31 - 1 and int(rows[0][1]) == 9999999999
+        assert rows[1][0] is None and rows[1][1] is None
+        for value, source, target in [(2**31, "long", T.IntegerType()), (9999999999.5, "double", T.DecimalType(10, 0)),
+                                      (-(10**10), "long", T.DecimalType(10, 0))]:
+            df = spark.createDataFrame([(value,)], f"x {source}")
+            src = df.schema["x"].dataType
+            with pytest.raises(Exception, match="does not fit"):
+                df.select(conform(F.col("x"), src, target, label="t.x")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

@@ -20,6 +20,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerline.session import warehouse_dir
 
@@ -141,13 +142,17 @@ class Lakehouse:
 
         The rows are written under a fresh version folder, then each touched
         partition is pointed at its new folder with one catalog statement.
-        Untouched partitions are neither read nor rewritten. Each swap is
+        Callers keep each partition value bounded in size (a range of keys),
+        since one task writes it. Untouched partitions are neither read nor
+        rewritten. Each swap is
         atomic on its own; rows whose key maps to one partition are therefore
         never seen twice or missing.
         """
         self.ensure_database(database)
         version = self._new_version(database, table)
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(version)
+        # One writer task per partition value: without this every shuffle
+        # partition would write a small file into every touched partition.
+        df.repartition(F.col(partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(version)
         name = self.qualified(database, table)
         if not self.exists(database, table):
             data_cols = ", ".join(

@@ -144,9 +144,9 @@ class Lakehouse:
         partition is pointed at its new folder with one catalog statement.
         Callers keep each partition value bounded in size (a range of keys),
         since one task writes it. Untouched partitions are neither read nor
-        rewritten. Each swap is
-        atomic on its own; rows whose key maps to one partition are therefore
-        never seen twice or missing.
+        rewritten. Each swap is atomic on its own; rows whose key maps to one
+        partition are therefore never seen twice or missing. A new table is
+        created at the first version and finds all its partitions at once.
         """
         self.ensure_database(database)
         version = self._new_version(database, table)
@@ -155,22 +155,31 @@ class Lakehouse:
         df.repartition(F.col(partition_col)).write.mode("errorifexists").partitionBy(partition_col).parquet(version)
         name = self.qualified(database, table)
         if not self.exists(database, table):
+            # First write: the table starts at this version and discovers all
+            # of its partitions in one statement.
             data_cols = ", ".join(
                 f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != partition_col
             )
             part_type = df.schema[partition_col].dataType.simpleString()
             self.spark.sql(
                 f"CREATE TABLE {name} ({data_cols}, `{partition_col}` {part_type}) USING parquet "
-                f"PARTITIONED BY (`{partition_col}`) LOCATION '{self.root}/{database}.db/{table}'"
+                f"PARTITIONED BY (`{partition_col}`) LOCATION '{version}'"
             )
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(name)
+            return
         known = self.partition_values(database, table)
-        for value in sorted(values):
-            spec = f"PARTITION (`{partition_col}` = {value})"
-            location = f"{version}/{partition_col}={value}"
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
+        added = [v for v in sorted(values) if v not in known]
+        if added:
+            specs = " ".join(
+                f"PARTITION (`{partition_col}` = {v}) LOCATION '{version}/{partition_col}={v}'" for v in added
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD {specs}")
+        for value in sorted(v for v in values if v in known):
+            self.spark.sql(
+                f"ALTER TABLE {name} PARTITION (`{partition_col}` = {value}) "
+                f"SET LOCATION '{version}/{partition_col}={value}'"
+            )
         self.spark.catalog.refreshTable(name)
 
     def drop(self, database: str, table: str) -> None:

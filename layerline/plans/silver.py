@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -135,7 +136,9 @@ class SilverLoader:
         """
         self.lakehouse.ensure_database(self.database)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = [pool.submit(self._load_one, d, make) for d, make in datasets.items()]
+            # Worker threads inherit the caller's job group and scheduler pool.
+            load = inheritable_thread_target(self._load_one)
+            futures = [pool.submit(load, d, make) for d, make in datasets.items()]
             return [f.result() for f in futures]
 
     def load_folder(self, folder: str, parallel: int = 4) -> list[LoadResult]:

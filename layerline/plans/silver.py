@@ -83,11 +83,15 @@ class SilverLoader:
     """Loads landing datasets into silver tables by a column mapping."""
 
     def __init__(self, spark: SparkSession, mapping: Mapping | None = None,
-                 lakehouse: Lakehouse | None = None, database: str = SILVER_ZONE):
+                 lakehouse: Lakehouse | None = None, database: str = SILVER_ZONE,
+                 partition_by: dict[str, list[str]] | None = None):
+        """``partition_by`` maps silver tables to the columns their files are partitioned by
+        (e.g. ``{"transactions": ["date"]}``), so filters on them prune whole folders."""
         self.spark = spark
         self.mapping = mapping or banking_mapping()
         self.lakehouse = lakehouse or Lakehouse(spark)
         self.database = database
+        self.partition_by = dict(partition_by or {})
 
     # -- shaping -------------------------------------------------------------
     def prepare(self, dataset: str, df: DataFrame, markers: Iterable[str] = ()) -> DataFrame:
@@ -109,7 +113,7 @@ class SilverLoader:
         try:
             self.lakehouse.ensure_database(self.database)
             result = self.lakehouse.publish(self.prepare(dataset, df, markers), self.database, table,
-                                            count_rows=True)
+                                            partition_by=self.partition_by.get(table), count_rows=True)
             return LoadResult(table, "loaded", result.rows, None)
         except Exception as exc:  # a failed table is reported, the others still load
             return LoadResult(table, "failed", None, _short_error(exc))
@@ -167,7 +171,12 @@ class SilverLoader:
         )
 
     def table(self, table: str) -> DataFrame:
-        return self.lakehouse.read(self.database, table)
+        """A silver table, columns in mapping order (partition columns are stored last)."""
+        df = self.lakehouse.read(self.database, table)
+        spec = self.mapping.tables.get(table)
+        if spec is not None and set(spec.target_columns) == set(df.columns):
+            return df.select(*spec.target_columns)
+        return df
 
     # -- keyed merge ------------------------------------------------------------
     def upsert(self, dataset: str, batch: DataFrame, keys: list[str] | None = None,

@@ -84,17 +84,30 @@ class Lakehouse:
         writer.save(path)
         return path
 
-    def point_to(self, database: str, table: str, path: str, schema_df: DataFrame) -> None:
-        """Make the table read ``path``; recreate it only when the schema changed."""
+    def point_to(self, database: str, table: str, path: str, schema_df: DataFrame,
+                 partitioned: bool = False) -> None:
+        """Make the table read ``path``; recreate it only when the schema changed.
+
+        An unpartitioned table swaps its location in one statement. A
+        partitioned one is recreated at ``path`` and its partitions are
+        recovered from the folder layout, so it is briefly absent between the
+        two statements.
+        """
         name = self.qualified(database, table)
         if self.exists(database, table):
             current = self.read(database, table).schema
-            if current == schema_df.schema:
+            if not partitioned and current == schema_df.schema and not self._is_partitioned(database, table):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
                 return
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(f"{database}.{table}", path=path, source="parquet")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(name)
+
+    def _is_partitioned(self, database: str, table: str) -> bool:
+        return any(c.isPartition for c in self.spark.catalog.listColumns(f"{database}.{table}"))
 
     def publish(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None,
                 count_rows: bool = False) -> PublishResult:
@@ -104,7 +117,7 @@ class Lakehouse:
         """
         path = self.stage(df, database, table, partition_by)
         written = self.spark.read.parquet(path)
-        self.point_to(database, table, path, written)
+        self.point_to(database, table, path, written, partitioned=bool(partition_by))
         return PublishResult(f"{database}.{table}", path, written.count() if count_rows else None)
 
     def append(self, df: DataFrame, database: str, table: str) -> PublishResult:

@@ -148,3 +148,21 @@ def test_overflow_fails_in_any_session(spark, ansi):
                 df.select(conform(F.col("x"), src, target, label="t.x")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_partitioned_silver_table_prunes_and_keeps_column_order(spark, sf01, capsys):
+    from layerline.plans.silver import SilverLoader
+    from layerline.sources.landing import read_table
+
+    loader = SilverLoader(spark, database="partitioned_zone", partition_by={"loans": ["status"]})
+    landing = read_table(spark, sf01, "loans")
+    assert loader.refresh("loans", landing).status == "loaded"
+    table = loader.table("loans")
+    assert table.columns == ["loan_id", "account_id", "date", "amount", "duration", "payments", "status"]
+    assert table.count() == landing.count()
+    running = table.where("status = 'C'")
+    capsys.readouterr()
+    running.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(status" in plan and "(status#" in plan
+    assert running.count() == landing.where("status = 'C'").count()

@@ -141,7 +141,7 @@ class SilverLoader:
         self.lakehouse.ensure_database(self.database)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
             # Worker threads inherit the caller's job group and scheduler pool.
-            load = inheritable_thread_target(self._load_one)
+            load = inheritable_thread_target(self.spark)(self._load_one)
             futures = [pool.submit(load, d, make) for d, make in datasets.items()]
             return [f.result() for f in futures]
 

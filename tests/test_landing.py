@@ -15,6 +15,7 @@ def test_scan_names_and_formats(spark, tmp_path):
     df.write.parquet(str(folder / "Cards.v2.parquet"))
     df.write.parquet(str(folder / "_staging"))
     (folder / ".hidden").mkdir()
+    # made-up bytes for the test: a hidden entry that is not valid Parquet
     (folder / ".hidden" / "x.parquet").write_bytes(b"made-up bytes for the test")
     (folder / "readme.CSV").write_text("id\n1\n")
     rows = {r.name: (r.format, r.path) for r in landing_scan(spark, str(folder)).collect()}

@@ -49,6 +49,8 @@ POSITION = ["timestamp", "partition", "offset"]
 LATE_MESSAGE_BOUND = "7 hours"
 # Transaction ids per partition of the stream-maintained transaction tables.
 TRANS_ID_RANGE = 1_000_000
+# Hash buckets of the per-account latest-balance table.
+ACCOUNT_BUCKETS = 64
 
 HOURLY_VOLUME_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -189,7 +191,9 @@ def account_latest_balance(spark: SparkSession, topic: Topic, database: str, tab
     latest = valid.groupBy("account_id").agg(F.max(F.struct("date", "trans_id", "balance")).alias("m")).select(
         "account_id", "m.date", "m.trans_id", "m.balance"
     )
-    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["account_id"], keep="replace")
+    # Hash buckets of accounts: a micro-batch rewrites only the buckets whose accounts changed.
+    bucket = F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS))
+    sink = KeyedMergeSink(Lakehouse(spark), database, table, ["account_id"], keep="replace", bucket=bucket)
     _drain_foreach(latest, sink, checkpoint, output_mode="update")
     return _read_or_empty(spark, database, table, LATEST_BALANCE_SCHEMA)
 

@@ -12,11 +12,12 @@ Streaming may re-run the last uncommitted batch) leaves the same table.
 
 Every merge writes new files and then swaps catalog locations, so readers
 never see a half-merged table. Without a ``bucket`` the whole table is
-rewritten per non-empty micro-batch, which suits small tables (one row per
-account). With a ``bucket`` expression of the key, the table is
+rewritten per non-empty micro-batch, which suits small tables. With a
+``bucket`` expression of the key, the table is
 partitioned by it and a micro-batch rewrites only the buckets its keys fall
 in: for keys that grow over time (transaction ids, hours) a range bucket keeps
-each micro-batch on the newest few partitions, however large the table becomes.
+each micro-batch on the newest few partitions, however large the table becomes,
+and hash buckets confine a small micro-batch to the buckets of its keys.
 """
 
 from __future__ import annotations

@@ -1,0 +1,26 @@
+"""Writing intermediate tables to the cluster's shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from layerline.session import checkpoint_dir
+
+
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A path for one run's files below the session's checkpoint folder, which all executors share."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet and read back.
+
+    Later steps read the files instead of computing ``df`` again, also when an
+    executor is lost. The files stay in the checkpoint folder, like Spark's own
+    checkpoints.
+    """
+    path = shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

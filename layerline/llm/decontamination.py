@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from layerline.llm.staging import staged
+from layerline.llm.words import words_of
 from layerline.sources.landing import read_table
 
 WINDOW = 10
@@ -31,18 +32,12 @@ AUTOMATON_WORDS = 300_000
 # Documents of which leaks cover more than this share go as a whole.
 MAX_COVERAGE = 0.5
 
-# ASCII digits, letters and all bytes of non-ASCII characters make words; A-Z count as a-z.
+# The same words as words_of finds, with their places.
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_NORMAL = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else b + 32 if 0x41 <= b <= 0x5A else 32
-                for b in range(256))
 
 LEAKS = "n_words long, hits array<struct<first:int,last:int>>, items array<string>, kept string"
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL).split()
-
-
 class SuffixAutomaton:
     """All runs of words that occur in the given items, with the items of each window.
 

@@ -25,11 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.llm.staging import staged
-from layerline.llm.words import words_of
+from layerline.llm.words import WordGrams
 from layerline.operators.components import connected_components
 from layerline.sources.landing import read_table
 
-WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.998
 BAND_HASHES = 5
@@ -46,29 +45,6 @@ def band_count(similarity: float = SIMILARITY, recall: float = RECALL, hashes: i
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** hashes))
 
 
-class _Grams(dict):
-    """64-bit hashes of words, kept for reuse."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: str | None, words: int = WORDS) -> np.ndarray:
-        """The distinct n-gram hashes of a text in order; a shorter text is one n-gram."""
-        found = words_of((text or "").encode())
-        if not found:
-            return np.zeros(0, dtype=np.uint64)
-        hashes = np.fromiter(map(self.__getitem__, found), dtype=np.uint64, count=len(found))
-        length = min(words, len(found))
-        grams = np.full(len(found) - length + 1, length, dtype=np.uint64)
-        for place in range(length):
-            grams = (grams ^ hashes[place:len(found) - length + 1 + place]) * np.uint64(0x9E3779B97F4A7C15)
-            grams ^= grams >> np.uint64(29)
-        return np.unique(grams)
-
-
 def _signature(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The least of the n-grams under each of many hash functions."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -80,7 +56,7 @@ def _signature(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def _sketcher(bands: int, hashes: int):
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         factors = np.random.default_rng(0).integers(0, 1 << 63, bands * hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        of = _Grams().of
+        of = WordGrams().of
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -99,7 +75,7 @@ def _sketcher(bands: int, hashes: int):
 
 
 def _gram_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    of = _Grams().of
+    of = WordGrams().of
     for batch in batches:
         # Half of each hash is enough to compare sets, and halves what is shuffled.
         grams = [np.unique((of(text) >> np.uint64(32)).astype(np.uint32)).tobytes() for text in batch["text"]]

@@ -6,7 +6,6 @@ from layerline.functions.dates import date_to_iso, month_start, utc_hour_start,
 from layerline.functions.json_codec import (
     TRANSACTION_FIELDS,
     TRANSACTION_SCHEMA,
-    TRANSACTION_SCHEMA_DDL,
     decode_json,
     encode_json,
     is_json_object,
@@ -16,7 +15,6 @@ from layerline.functions.json_codec import (
 __all__ = [
     "TRANSACTION_FIELDS",
     "TRANSACTION_SCHEMA",
-    "TRANSACTION_SCHEMA_DDL",
     "birth_number_dob",
     "birth_number_gender",
     "birth_number_parts",

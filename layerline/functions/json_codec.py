@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The fixed schema of a transaction message, field by field.
-TRANSACTION_SCHEMA_DDL = (
-    "trans_id LONG, account_id STRING, date DATE, type STRING, operation STRING, "
-    "amount DOUBLE, balance DOUBLE, k_symbol STRING, bank STRING, account LONG"
-)
-
 TRANSACTION_SCHEMA = T.StructType([
     T.StructField("trans_id", T.LongType()),
     T.StructField("account_id", T.StringType()),
@@ -40,13 +35,18 @@ def value_text(value: Column) -> Column:
 
 def decode_json(text: Column, schema: T.StructType = TRANSACTION_SCHEMA) -> Column:
     """Parse JSON text into a struct of ``schema``; see the module notes for bad input."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    # The parser alone would also fill fields from a text that breaks off or goes on after its first object.
+    return F.from_json(F.when(is_json_object(text), text), schema, {"mode": "PERMISSIVE"})
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object, false for anything else (NULL text included)."""
-    keys = F.json_object_keys(text)
-    return F.coalesce(keys.isNotNull() & F.rtrim(text).endswith("}"), F.lit(False))
+    """True when the text is one JSON object, false for anything else (NULL text included).
+
+    As the only element of an array the text must be valid to its last
+    character; its keys tell an object from other values.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -8,8 +8,10 @@ partial aggregation) and one join back to the edges, so a node with a huge
 neighbourhood is never collected into one task or onto the driver. The number
 of rounds grows with log² of the component size, not with its diameter.
 
-Node ids are 64-bit integers. Lineage is cut every round with a reliable
-checkpoint, so a lost executor recomputes at most one round.
+Node ids are 64-bit integers. Every round's edges and smallest neighbours are
+written to the shared folder. That cuts the lineage, so a lost executor
+recomputes at most one round, and it makes both sides of each join plain scans,
+which lets Spark split the partition of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -17,9 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerline.session import checkpoint_dir
-
-MAX_ROUNDS = 64
+from layerline.sources.staging import staged
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     adj = _undirected(edges)
-    m = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = staged(adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "smallest")
     return adj.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("src"), F.col("m").alias("dst")
     ).distinct()
@@ -46,7 +46,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     ).where(F.col("u") != F.col("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = staged(oriented.groupBy("u").agg(F.min("v").alias("m")), "smallest")
     linked = oriented.join(m, "u")
     spokes = linked.select(F.col("v").alias("src"), F.col("m").alias("dst")).where(F.col("src") != F.col("dst"))
     centre = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
@@ -74,20 +74,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return two_centres.unionByName(both).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that has an edge; ``component`` is the smallest node id.
 
     ``edges`` has long columns ``src`` and ``dst``; direction and repeats do not
     matter. Isolated nodes are not in the input and so not in the output.
     """
-    checkpoint_dir(edges.sparkSession)
-    current = _canonical(edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))).checkpoint()
-    rounds = 0
+    current = staged(_canonical(edges.select(F.col("src").cast("long"), F.col("dst").cast("long"))), "edges")
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
+        current = staged(_small_star(staged(_large_star(current), "edges")), "edges")
     # Every edge now joins a node to its component's smallest node.
     leaves = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     centres = current.select(F.col("dst").alias("node")).distinct()

@@ -44,7 +44,7 @@ def loan_features(loans: DataFrame, transactions: DataFrame) -> DataFrame:
         F.col("duration").cast("double").alias("duration"),
         F.col("payments").cast("double").alias("payments"),
     )
-    tx = settled_transactions(transactions).select(
+    tx = settled_transactions(transactions, "type").select(
         "account_id", F.col("date").alias("tx_date"), "trans_id",
         F.col("balance").cast("double").alias("balance"), F.col("amount").cast("double").alias("tx_amount"),
         F.lower(F.trim("type")).alias("kind"),

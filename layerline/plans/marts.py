@@ -2,10 +2,9 @@
 
 Shared building block: ``account_profile`` — one row per account with its
 district and owner, built from one aggregate over dispositions and one join on
-account id. Facts then need a single join on account id; a hot account (the
-bank's clearing account carries a tenth of all transactions) is handled by
-adaptive execution splitting its partition, since the account side has one row
-per key. District and region come from the district table, broadcast after a
+account id. It is written once, and facts join it on account id. With a plain
+scan on that side, adaptive execution can split the partition of a hot account
+(the bank's clearing account carries a tenth of all transactions). District and region come from the district table, broadcast after a
 size check.
 """
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from layerline.functions.dates import yymmdd_to_date
 from layerline.operators.joins import broadcast_if_small
 from layerline.plans.silver import SilverFrames
+from layerline.sources.staging import staged
 
 
 def account_dispositions(disps: DataFrame) -> DataFrame:
@@ -37,8 +37,12 @@ def account_owners(disps: DataFrame) -> DataFrame:
 
 
 def account_profile(accounts: DataFrame, disps: DataFrame) -> DataFrame:
-    """One row per silver account id: ``account_id, district_id, owner_client_id``."""
-    return accounts.select("account_id", "district_id").join(account_owners(disps), "account_id", "left")
+    """One row per account id: ``account_id, district_id, owner_client_id``.
+
+    Accounts that only dispositions name have an owner but no district.
+    """
+    known = accounts.where(F.col("account_id").isNotNull()).select("account_id", "district_id")
+    return staged(known.join(account_owners(disps), "account_id", "full"), "account-profile")
 
 
 def district_regions(districts: DataFrame) -> DataFrame:

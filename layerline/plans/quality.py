@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 from layerline.mapping import Mapping, banking_mapping
 from layerline.operators.cleaning import preprocess
 from layerline.operators.projection import column_issues
-from layerline.plans.silver import transaction_topic
+from layerline.plans.silver import drain_transactions
 from layerline.sources.landing import landing_scan, read_table
-from layerline.streaming.ingest import parse_transactions
 
 DUPLICATE_KEYS_SCHEMA = T.StructType([
     T.StructField("table", T.StringType()),
@@ -66,11 +65,12 @@ BANKING_REFERENCES = [
 def duplicate_keys(df: DataFrame, key: str, table: str) -> DataFrame:
     """Key values found in more than one row, with the number of distinct whole rows among them.
 
-    Two aggregations: whole rows first (spreads a hot key's rows by all
-    columns), then per key; both combine map-side before shuffling.
+    Keys are counted first. Whole rows are compared, by all their columns, only
+    for the keys that repeat.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    per_row = df.where(F.col(key).isNotNull()).groupBy(*cols).count()
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    per_row = df.join(repeated, key, "left_semi").groupBy(*cols).count()
     per_key = per_row.groupBy(key).agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where(F.col("rows") > 1).select(
         F.lit(table).alias("table"), F.col(key).cast("bigint").alias("key_value"),
@@ -122,7 +122,7 @@ def mapping_issues(spark: SparkSession, datasets: dict[str, DataFrame], mapping:
 
 def _landing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name == "trans_messages":
-        return parse_transactions(transaction_topic(source_dir).read_batch(spark))
+        return drain_transactions(spark, source_dir)
     return read_table(spark, source_dir, name)
 
 

@@ -23,7 +23,7 @@ from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import landing_scan, read_landing, read_table
 from layerline.sources.messages import Topic
-from layerline.streaming.ingest import ingest_transactions, parse_transactions, read_landed_transactions
+from layerline.streaming.ingest import ingest_transactions, read_landed_transactions
 from layerline.session import source_tag
 
 LOAD_REPORT_SCHEMA = T.StructType([
@@ -227,8 +227,8 @@ class SilverLoader:
 
 
 def transaction_topic(source_dir: str) -> Topic:
-    """The transaction topic kept as message files in ``source_dir``."""
-    return Topic.files(source_dir, TRANSACTION_TOPIC_FILE)
+    """The transaction topic kept in ``source_dir``, as one file or a folder of part files."""
+    return Topic.files(f"{source_dir.rstrip('/')}/{TRANSACTION_TOPIC_FILE}")
 
 
 def landing_transactions_dir(spark: SparkSession, source_dir: str) -> str:
@@ -258,8 +258,9 @@ class SilverFrames:
 
     Models that only need silver rows as input use these frames, so a
     standalone run reads each landing file once and writes only its own output.
-    Transactions come from a batch read of the topic, parsed exactly as the
-    stream ingest parses them.
+    Transactions come from the landing folder of the stream ingest, which first
+    takes in what is new in the topic: each message is parsed once, and models
+    scan only the columns they use.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, mapping: Mapping | None = None):
@@ -276,8 +277,7 @@ class SilverFrames:
 
     def table(self, table: str) -> DataFrame:
         if table == "transactions":
-            messages = transaction_topic(self.source_dir).read_batch(self.spark)
-            return self._prepare("transactions", parse_transactions(messages))
+            return self._prepare("transactions", drain_transactions(self.spark, self.source_dir))
         dataset = {v: k for k, v in BANKING_LANDING.items()}[table]
         return self._prepare(dataset, self.landing(dataset))
 

@@ -31,15 +31,15 @@ class Topic:
     """Where messages come from.
 
     ``bootstrap_servers`` selects a broker topic named ``name``; otherwise
-    ``folder`` (optionally narrowed by a file-name glob ``file_pattern``) holds
-    the message files. ``options`` pass through to the source, e.g.
+    ``folder`` holds the message files. A single Parquet file, or a path with a
+    glob in it, is read the same way. Files are only ever added to a file topic:
+    a stream reads each file once. ``options`` pass through to the source, e.g.
     ``maxOffsetsPerTrigger``/``minPartitions`` for a broker or
     ``maxFilesPerTrigger`` for files.
     """
 
     name: str
     folder: str | None = None
-    file_pattern: str | None = None
     bootstrap_servers: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
@@ -48,9 +48,8 @@ class Topic:
         return cls(name=name, bootstrap_servers=bootstrap_servers, options=dict(options))
 
     @classmethod
-    def files(cls, folder: str, file_pattern: str | None = None, name: str = "transactions",
-              **options: str) -> Topic:
-        return cls(name=name, folder=folder.rstrip("/"), file_pattern=file_pattern, options=dict(options))
+    def files(cls, folder: str, name: str = "transactions", **options: str) -> Topic:
+        return cls(name=name, folder=folder.rstrip("/"), options=dict(options))
 
     @property
     def is_broker(self) -> bool:
@@ -58,11 +57,10 @@ class Topic:
 
     def _file_reader(self, reader):
         reader = reader.schema(MESSAGE_SCHEMA)
-        if self.file_pattern:
-            reader = reader.option("pathGlobFilter", self.file_pattern)
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return reader.parquet(self.folder)
+        # The file stream takes folders and globs but no single file; a glob for the last letter covers all three.
+        return reader.parquet(self.folder if self.folder.endswith("]") else f"{self.folder[:-1]}[{self.folder[-1]}]")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest messages."""
@@ -78,19 +76,11 @@ class Topic:
             return reader.load()
         if not self.folder:
             raise ValueError("a topic needs bootstrap servers or a folder")
+        self._file_reader(spark.read)  # a stream over a missing path would wait for files; this raises an error
         return self._file_reader(spark.readStream)
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
-        """Every message currently in the topic, as a batch DataFrame.
-
-        Decoding messages costs far more than reading them, so when the scan
-        yields fewer splits than the cluster's default parallelism (a topic of
-        a few large files), the rows are first spread round-robin over that
-        many partitions. Inputs that are already well split are left alone.
-        """
-        return spread(self._read_batch(spark))
-
-    def _read_batch(self, spark: SparkSession) -> DataFrame:
+        """Every message currently in the topic, as a batch DataFrame."""
         if self.is_broker:
             reader = (
                 spark.read.format("kafka")
@@ -103,11 +93,3 @@ class Topic:
         if not self.folder:
             raise ValueError("a topic needs bootstrap servers or a folder")
         return self._file_reader(spark.read)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the default parallelism when its scan has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

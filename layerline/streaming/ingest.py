@@ -74,12 +74,9 @@ class StreamRun:
     batches: int
 
 
-def drain(query: StreamingQuery, timeout_s: float | None = None) -> int:
-    """Wait for an ``availableNow`` query to finish; return its number of micro-batches."""
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not drain within {timeout_s}s")
+def drain(query: StreamingQuery) -> int:
+    """Wait for an ``availableNow`` query to finish, however long; return its number of micro-batches."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")
     progress = query.recentProgress
@@ -106,7 +103,7 @@ def checkpoint_beside(sink: str) -> str:
 
 
 def ingest_transactions(spark: SparkSession, topic: Topic, sink: str, checkpoint: str | None = None,
-                        quarantine: str | None = None, timeout_s: float | None = 3600) -> StreamRun:
+                        quarantine: str | None = None) -> StreamRun:
     """Drain ``topic`` into the Parquet folder ``sink``; optionally set bad messages aside.
 
     The quarantine runs as its own query with its own checkpoint, so each sink is
@@ -114,10 +111,10 @@ def ingest_transactions(spark: SparkSession, topic: Topic, sink: str, checkpoint
     """
     checkpoint = checkpoint or checkpoint_beside(sink)
     messages = topic.read_stream(spark)
-    batches = drain(_start_file_sink(parse_transactions(messages), sink, checkpoint), timeout_s)
+    batches = drain(_start_file_sink(parse_transactions(messages), sink, checkpoint))
     if quarantine:
         q_ck = checkpoint_beside(quarantine)
-        drain(_start_file_sink(quarantined(topic.read_stream(spark)), quarantine, q_ck), timeout_s)
+        drain(_start_file_sink(quarantined(topic.read_stream(spark)), quarantine, q_ck))
     return StreamRun(sink=sink, checkpoint=checkpoint, batches=batches)
 
 

@@ -9,9 +9,9 @@ resumes and a rerun over the same messages changes nothing.
   exact over the whole topic whatever the arrival order, because the message
   position is stored with each row and compared on every merge;
 - hourly volume and latest balance: Spark streaming aggregations in update
-  mode, whose new totals replace the stored rows by key. The hourly windows are
-  event-time windows with a watermark, so their state is dropped once an hour
-  can no longer receive messages; the balance state holds one row per account.
+  mode, whose new totals replace the stored rows by key. Their state is one row
+  per hour or account and is kept for good, so a message counts however far its
+  partition lags behind the others.
 """
 
 from __future__ import annotations
@@ -45,8 +45,6 @@ from layerline.streaming.publish import encode_transactions, head_rows, publish
 
 STREAM_ZONE = "stream_zone"
 POSITION = ["timestamp", "partition", "offset"]
-# Broker timestamps can run up to six hours backwards; one more hour of slack.
-LATE_MESSAGE_BOUND = "7 hours"
 # Transaction ids per partition of the stream-maintained transaction tables.
 TRANS_ID_RANGE = 1_000_000
 # Hash buckets of the per-account latest-balance table.
@@ -87,7 +85,7 @@ def _drain_foreach(stream: DataFrame, sink, checkpoint: str, output_mode: str =
         .trigger(availableNow=True)
         .start()
     )
-    return drain(query, 3600)
+    return drain(query)
 
 
 def silver_typed_transactions(parsed: DataFrame) -> DataFrame:
@@ -163,8 +161,7 @@ def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str,
         F.from_json(text, "amount DOUBLE").getField("amount").alias("amount"),
     )
     hourly = (
-        parsed.withWatermark("timestamp", LATE_MESSAGE_BOUND)
-        .groupBy(F.window("timestamp", "1 hour"))
+        parsed.groupBy(F.window("timestamp", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("is_object")).alias("parsed"),

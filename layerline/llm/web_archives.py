@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.llm.staging import shared_path, staged
 from layerline.sources.landing import read_table
+from layerline.sources.staging import shared_path, staged
 
 # Payloads under this many bytes are cheaper to store again than to refer to.
 LEAST_SHARED_BYTES = 1000

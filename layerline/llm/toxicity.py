@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
+from layerline.llm.words import WordGrams
 from layerline.sources.landing import read_table
 
 # Bounds of the model: labelled texts it learns from, and terms of its vocabulary.
@@ -35,7 +36,7 @@ LEAST_DEVIATION = 8.0
 LEAST_TEXTS = 5
 STEM_LETTERS = (4, 5, 6)
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
 # The share of toxic texts without any term counts as a neighbour of this similarity.
 PRIOR_WEIGHT = 0.25
 
@@ -162,6 +163,13 @@ def _frequency_counter(vocabulary: Broadcast):
     return count
 
 
+def _least_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each text's least n-gram hash, which near copies mostly share."""
+    of = WordGrams().of
+    for batch in batches:
+        yield batch.assign(least=[int(grams[0] >> np.uint64(1)) if len(grams := of(text)) else -1 for text in batch["text"]])
+
+
 def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
     """The terms that occur in toxic examples far more often than chance explains, the clearest first."""
     total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -180,14 +188,15 @@ def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_
     """The model of ``labels`` (``doc_id``, ``toxic``) over ``docs`` (``doc_id``, ``text``).
 
     At most ``most_examples`` labelled documents are used, chosen by id hash.
-    Equal texts count once, so that one copied text does not make its words look
-    toxic. Without both kinds of labels there are no terms, and every text gets
+    Copies and most near copies count once, so that one copied text does not make
+    its words look toxic. Without both kinds of labels there are no terms, and every text gets
     the share of toxic examples.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "toxic").limit(most_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
-        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).persist()
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+    examples = labelled.mapInPandas(_least_grams, "doc_id long, toxic int, text string, least long").groupBy(
+        "least").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("one")).select("one.*").persist()
     vocabulary = Vocabulary(choose_terms(examples, most_terms))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     frequencies, texts = np.zeros(len(vocabulary.numbers)), 0

@@ -23,6 +23,7 @@ from layerline.operators.projection import mapped_projection
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import landing_scan, read_landing, read_table
 from layerline.sources.messages import Topic
+from layerline.sources.staging import staged
 from layerline.streaming.ingest import ingest_transactions, read_landed_transactions
 from layerline.session import source_tag
 
@@ -194,15 +195,17 @@ class SilverLoader:
                 typed = self.prepare(dataset, batch)
             else:
                 typed = self._latest(dataset, batch, keys, latest_by)
+            typed = staged(typed, "batch")  # it is read for the merge and for each count
             target = self.table(table)
-            path = self.lakehouse.stage(keyed_upsert(target, typed, keys), self.database, table)
+            partitions = self.lakehouse.partition_columns(self.database, table)
+            path = self.lakehouse.stage(keyed_upsert(target, typed, keys), self.database, table, partitions)
             written = self.spark.read.parquet(path)
             rows_after = written.count()
             # The merged table is the batch plus the retained target rows, so
             # two key-level counts give all three parts.
             batch_rows = typed.count()
             updated = merge_parts(target, typed, keys).updated.count()
-            self.lakehouse.point_to(self.database, table, path, written)
+            self.lakehouse.point_to(self.database, table, path, written, partitioned=bool(partitions))
             inserted, retained = batch_rows - updated, rows_after - batch_rows
             return MergeResult(table, "loaded", updated, inserted, retained, rows_after, None)
         except Exception as exc:  # the target keeps its current version

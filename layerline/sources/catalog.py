@@ -96,7 +96,7 @@ class Lakehouse:
         name = self.qualified(database, table)
         if self.exists(database, table):
             current = self.read(database, table).schema
-            if not partitioned and current == schema_df.schema and not self._is_partitioned(database, table):
+            if not partitioned and current == schema_df.schema and not self.partition_columns(database, table):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.catalog.refreshTable(name)
                 return
@@ -106,8 +106,8 @@ class Lakehouse:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
             self.spark.catalog.refreshTable(name)
 
-    def _is_partitioned(self, database: str, table: str) -> bool:
-        return any(c.isPartition for c in self.spark.catalog.listColumns(f"{database}.{table}"))
+    def partition_columns(self, database: str, table: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{database}.{table}") if c.isPartition]
 
     def publish(self, df: DataFrame, database: str, table: str, partition_by: list[str] | None = None,
                 count_rows: bool = False) -> PublishResult:
@@ -127,12 +127,10 @@ class Lakehouse:
         target = self.read(database, table)
         if [f.name for f in df.schema.fields] != [f.name for f in target.schema.fields]:
             raise ValueError(f"append to {database}.{table}: columns differ from the table")
-        location = self.location(database, table)
-        df.select(*[df[c].cast(target.schema[c].dataType) for c in target.columns]).write.mode(
-            "append"
-        ).parquet(location)
-        self.spark.catalog.refreshTable(self.qualified(database, table))
-        return PublishResult(f"{database}.{table}", location, None)
+        # Inserting through the catalog places rows in their partitions and shows them once the job commits.
+        df.select(*[df[c].cast(target.schema[c].dataType) for c in target.columns]).write.insertInto(
+            self.qualified(database, table))
+        return PublishResult(f"{database}.{table}", self.location(database, table), None)
 
     def create_table(self, database: str, table: str, schema) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when it was created."""

@@ -9,6 +9,8 @@ contents are never read), so it scales to object stores and large folders.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,10 +48,10 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
         .load(f"{root}/*")
         .select("path")
     )
-    # The entry is the first path segment below the folder. Listing returns
-    # fully qualified URIs, so anchor on the folder's last segment.
-    anchor = root.split("/")[-1]
-    rel = F.regexp_extract("path", rf"/{_regex_escape(anchor)}/([^/]+)", 1)
+    # The entry is the first path segment below the folder. Listing returns fully
+    # qualified URIs, so the folder's whole path, without its scheme and authority, is cut off.
+    below = "/" + re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", root).strip("/")
+    rel = F.regexp_extract("path", rf"^(?:[^/:]+:(?://[^/]*)?)?{re.escape(below)}/([^/]+)", 1)
     entries = (
         files.select(rel.alias("entry"), F.col("path"))
         .filter((F.col("entry") != "") & ~F.col("entry").startswith(".") & ~F.col("entry").startswith("_"))
@@ -57,7 +59,7 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("path").alias("first_file"))
     )
     entry_path = F.concat(
-        F.regexp_extract("first_file", rf"^(.*/{_regex_escape(anchor)})/", 1), F.lit("/"), F.col("entry")
+        F.regexp_extract("first_file", rf"^((?:[^/:]+:(?://[^/]*)?)?{re.escape(below)})/", 1), F.lit("/"), F.col("entry")
     )
     return entries.select(
         dataset_name(F.col("entry")).alias("name"),
@@ -66,13 +68,6 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _regex_escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
-    return "".join(out)
-
-
 def read_landing(spark: SparkSession, path: str, fmt: str | None = None,
                  schema: T.StructType | str | None = None, null_value: str | None = None) -> DataFrame:
     """Read one landing dataset.

@@ -41,7 +41,7 @@ from layerline.streaming.ingest import (
     read_quarantine,
 )
 from layerline.streaming.merge_sink import KeyedMergeSink, range_bucket
-from layerline.streaming.publish import encode_transactions, head_rows, publish
+from layerline.streaming.publish import content_tag, encode_transactions, head_rows, publish
 
 STREAM_ZONE = "stream_zone"
 POSITION = ["timestamp", "partition", "offset"]
@@ -64,9 +64,23 @@ LATEST_BALANCE_SCHEMA = T.StructType([
 ])
 
 
-def _run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job (its checkpoints)."""
-    return f"{Lakehouse(spark).root}/runs/{job}/{uuid.uuid4().hex}"
+# Table property that names the stream checkpoint a sink table belongs to.
+CHECKPOINT_PROPERTY = "layerline.checkpoint"
+
+
+def _checkpoint_of(spark: SparkSession, database: str, table: str) -> str:
+    """The checkpoint that feeds ``database.table``, or a fresh one if the table doesn't exist yet.
+
+    Table and checkpoint go together: a later run resumes where the last one
+    stopped, and a table that the catalog has lost is built anew from the
+    topic's start.
+    """
+    if Lakehouse(spark).exists(database, table):
+        name = Lakehouse.qualified(database, table)
+        for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+            if row["key"] == CHECKPOINT_PROPERTY:
+                return row["value"]
+    return f"{Lakehouse(spark).root}/checkpoints/{database}/{table}/{uuid.uuid4().hex}"
 
 
 def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> DataFrame:
@@ -77,10 +91,17 @@ def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.Str
     return spark.createDataFrame([], schema)
 
 
-def _drain_foreach(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> int:
+def _drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, output_mode: str = "append") -> int:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        known = sink.lakehouse.exists(sink.database, sink.table)
+        sink(batch, batch_id)
+        if not known and sink.lakehouse.exists(sink.database, sink.table):
+            name = Lakehouse.qualified(sink.database, sink.table)
+            batch.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
+        .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -124,9 +145,9 @@ def dedup_transactions(spark: SparkSession, topic: Topic, database: str, table:
     return _read_or_empty(spark, database, table, TRANSACTION_SCHEMA)
 
 
-def upsert_silver_transactions(spark: SparkSession, topic: Topic, checkpoint: str,
-                               database: str = SILVER_ZONE, table: str = "transactions") -> DataFrame:
-    """Merge each micro-batch into silver transactions on trans_id; the latest message version wins."""
+def latest_transactions(spark: SparkSession, topic: Topic, database: str, table: str,
+                        checkpoint: str) -> DataFrame:
+    """Keep one silver-typed row per transaction id in ``database.table``; the latest message version wins."""
     sink = KeyedMergeSink(Lakehouse(spark), database, table, ["trans_id"], POSITION, keep="latest",
                           bucket=range_bucket("trans_id", TRANS_ID_RANGE))
     parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
@@ -138,17 +159,24 @@ def upsert_silver_transactions(spark: SparkSession, topic: Topic, checkpoint: st
 def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per transaction id; of differing messages the earliest (timestamp, partition, offset) wins."""
     table = f"transactions_dedup_{source_tag(source_dir)}"
-    Lakehouse(spark).drop(STREAM_ZONE, table)
-    return dedup_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table, _run_dir(spark, "dedup"))
+    return dedup_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table,
+                              _checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions kept current by merging each micro-batch on trans_id (latest message wins).
 
-    The run starts from an empty target, as on the stream's first deployment.
+    The merge keeps its rows, with their message positions, in a table of its
+    own, and each run then publishes them as ``silver_zone.transactions``. So
+    that table always has the silver columns, stays readable throughout, and can
+    be refreshed by other loads as well.
     """
-    Lakehouse(spark).drop(SILVER_ZONE, "transactions")
-    return upsert_silver_transactions(spark, transaction_topic(source_dir), _run_dir(spark, "silver_upsert"))
+    table = f"transactions_latest_{source_tag(source_dir)}"
+    latest = latest_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table,
+                                 _checkpoint_of(spark, STREAM_ZONE, table))
+    lake = Lakehouse(spark)
+    lake.publish(latest, SILVER_ZONE, "transactions")
+    return lake.read(SILVER_ZONE, "transactions")
 
 
 def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str, checkpoint: str) -> DataFrame:
@@ -198,23 +226,20 @@ def account_latest_balance(spark: SparkSession, topic: Topic, database: str, tab
 def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages, parsed messages and amount sum per broker-time UTC hour."""
     table = f"hourly_volume_{source_tag(source_dir)}"
-    Lakehouse(spark).drop(STREAM_ZONE, table)
-    return hourly_volume(spark, transaction_topic(source_dir), STREAM_ZONE, table, _run_dir(spark, "hourly"))
+    return hourly_volume(spark, transaction_topic(source_dir), STREAM_ZONE, table,
+                         _checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account: date, trans_id and balance of its newest message (greatest date, then trans_id)."""
     table = f"account_latest_balance_{source_tag(source_dir)}"
-    Lakehouse(spark).drop(STREAM_ZONE, table)
     return account_latest_balance(spark, transaction_topic(source_dir), STREAM_ZONE, table,
-                                  _run_dir(spark, "latest_balance"))
+                                  _checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def publish_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every transaction file row as one JSON message; also sent to the file topic."""
-    encoded = encode_transactions(read_table(spark, source_dir, "trans_records"))
-    publish(spark, encoded, _published_topic(spark, source_dir), batch_name="trans_records")
-    return encoded
+    return _publish_file(spark, source_dir)[0]
 
 
 def head_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,17 +247,23 @@ def head_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return head_rows(read_table(spark, source_dir, "trans_records"))
 
 
-def _published_topic(spark: SparkSession, source_dir: str) -> Topic:
-    lake = Lakehouse(spark)
-    return Topic.files(f"{lake.root}/topics/{source_tag(source_dir)}/transactions")
+def _publish_file(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Topic, str]:
+    """Send the transaction file to a topic of its own, unless just these rows were sent before.
+
+    Returns the messages, the topic and the tag of the file's content. A changed
+    file has another tag, and so another topic and landing folder.
+    """
+    encoded = encode_transactions(read_table(spark, source_dir, "trans_records"))
+    content = content_tag(encoded)
+    topic = Topic.files(f"{Lakehouse(spark).root}/topics/{source_tag(source_dir)}/{content}/transactions")
+    publish(spark, encoded, topic, batch_name="trans_records")
+    return encoded, topic, content
 
 
 def transactions_file_to_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the transaction file to the topic, drain the topic into landing and read it back."""
-    topic = _published_topic(spark, source_dir)
-    encoded = encode_transactions(read_table(spark, source_dir, "trans_records"))
-    publish(spark, encoded, topic, batch_name="trans_records")
-    sink = f"{Lakehouse(spark).root}/landing/{source_tag(source_dir)}/from_file/transactions"
+    _, topic, content = _publish_file(spark, source_dir)
+    sink = f"{Lakehouse(spark).root}/landing/{source_tag(source_dir)}/from_file/{content}/transactions"
     ingest_transactions(spark, topic, sink, checkpoint=checkpoint_beside(sink))
     return read_landed_transactions(spark, sink)
 

@@ -54,11 +54,6 @@ class KeyedMergeSink:
         self.keep = keep
         self.bucket = bucket
 
-    @property
-    def columns_to_drop(self) -> list[str]:
-        """Bookkeeping columns a reader of the table should leave out."""
-        return [BUCKET] if self.bucket is not None else []
-
     def reset(self) -> None:
         """Start from an empty table (the next batch creates it)."""
         self.lakehouse.drop(self.database, self.table)

@@ -64,6 +64,12 @@ def as_messages(encoded: DataFrame, topic: str, partitions: int, order_by: str =
     )
 
 
+def content_tag(encoded: DataFrame) -> str:
+    """A short tag of all messages in ``encoded``; row order doesn't matter, repeats do."""
+    both = encoded.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.xxhash64("value").cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{both[0]}-{int(both[1]) % (1 << 64):016x}"
+
+
 def publish(spark: SparkSession, encoded: DataFrame, topic: Topic, batch_name: str,
             partitions: int | None = None) -> bool:
     """Send ``encoded`` (``value`` column) to ``topic`` once per ``batch_name``.

@@ -65,7 +65,7 @@ def test_dedup_stream_over_many_micro_batches(spark, odd, duck_odd, tmp_path):
     topic = Topic.files(folder, maxFilesPerTrigger="1")
     out = jobs.dedup_transactions(spark, topic, "sink_tests", "dedup_many", str(tmp_path / "ck"))
     assert_same_rows(out, duck_odd.execute(jobs.STREAM_DEDUP_TRANSACTIONS_SQL).fetchall())
-    upserted = jobs.upsert_silver_transactions(spark, topic, str(tmp_path / "ck2"), "sink_tests", "upsert_many")
+    upserted = jobs.latest_transactions(spark, topic, "sink_tests", "upsert_many", str(tmp_path / "ck2"))
     assert_same_rows(upserted, duck_odd.execute(jobs.STREAM_UPSERT_SILVER_TRANSACTIONS_SQL).fetchall())
 
 
@@ -79,7 +79,7 @@ def test_stream_jobs_on_an_empty_topic(spark, sf001, tmp_path):
     topic = Topic.files(folder)
     out = jobs.dedup_transactions(spark, topic, "sink_tests", "dedup_empty", str(tmp_path / "ck"))
     assert out.count() == 0 and out.columns[0] == "trans_id"
-    upserted = jobs.upsert_silver_transactions(spark, topic, str(tmp_path / "ck2"), "sink_tests", "upsert_empty")
+    upserted = jobs.latest_transactions(spark, topic, "sink_tests", "upsert_empty", str(tmp_path / "ck2"))
     assert upserted.count() == 0 and len(upserted.columns) == 10
 
 

@@ -168,13 +168,14 @@ def _verifier(similarity: float):
 
 def _bucket_links(docs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """Links between ``classes``, counted bucket by bucket: ``doc_id``, ``links`` and ``root``."""
-    members = classes.select("doc_id", "copies", "bands", F.posexplode("bands").alias("band", "hash"))
+    members = classes.select("doc_id", F.posexplode("bands").alias("band", "hash"))
     buckets = staged(members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select(
         "band", "hash", F.ceil(F.col("rows") / BLOCK_ROWS).alias("parts")), "buckets")
     wanted = members.join(buckets, ["band", "hash"]).groupBy("doc_id").agg(
-        F.any_value("copies").alias("copies"), F.collect_list(F.struct("band", "parts")).alias("buckets"),
-        F.any_value("bands").alias("bands"))
-    grams = docs.select("doc_id", "text").join(wanted, "doc_id").mapInPandas(_gram_sets, GRAMS)
+        F.collect_list(F.struct("band", "parts")).alias("buckets"))
+    wanted = classes.select("doc_id", "copies", "bands").join(wanted, "doc_id")
+    # The documents of shared buckets grow with the corpus, so they are never sent to every executor.
+    grams = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id").mapInPandas(_gram_sets, GRAMS)
     dealt = grams.select("*", F.explode("buckets").alias("bucket")).select(
         "doc_id", "copies", "bands", "grams", "bucket.band", F.get("bands", F.col("bucket.band")).alias("hash"),
         F.pmod(F.xxhash64("doc_id"), "bucket.parts").alias("part"), F.col("bucket.parts").alias("parts"))

@@ -82,8 +82,9 @@ class ExampleIndex:
                  examples: list[tuple[int, int, dict[int, int]]]) -> None:
         self.vocabulary = vocabulary
         self.idf = np.log((1 + texts) / (1 + frequencies)) + 1
+        share = sum(toxic for _, toxic, _ in examples) / max(1, len(examples))
         bare = [toxic for _, toxic, counts in examples if not counts]
-        self.prior = (sum(bare) + 0.5) / (len(bare) + 1)
+        self.prior = (sum(bare) + share) / (len(bare) + 1)
         # Alike examples lie in one block, which keeps the other blocks' bounds low.
         vectors = sorted(((toxic, self.vector(counts), doc_id) for doc_id, toxic, counts in examples if counts),
                          key=lambda example: (example[0], example[1][0].tolist(), example[2]))
@@ -190,7 +191,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_
     At most ``most_examples`` labelled documents are used, chosen by id hash.
     Copies and most near copies count once, so that one copied text does not make
     its words look toxic. Without both kinds of labels there are no terms, and every text gets
-    the share of toxic examples.
+    the share of toxic examples, 0 without any labels.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "toxic").limit(most_examples)

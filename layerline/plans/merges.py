@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerline.operators.merge import merge_parts
-from layerline.plans.gold import dim_clients
+from layerline.plans.gold import dim_clients, dim_clients_sql
 from layerline.plans.silver import MergeResult, SilverFrames, SilverLoader
 from layerline.sources.landing import read_table
 
@@ -148,14 +148,7 @@ LOANS_UPSERT_COMPOSITE_KEY_SQL = _MERGE_SQL["loans_composite"]
 LOANS_UPSERT_LATEST_WINS_SQL = _MERGE_SQL["loans_latest"]
 
 
-def _dim_after_updates_sql() -> str:
-    from layerline.plans.gold import DIM_CLIENTS_SQL
-    from layerline.plans.silver import SILVER_ACCOUNTS_SQL
-
-    return DIM_CLIENTS_SQL.replace(f"s_accounts AS ({SILVER_ACCOUNTS_SQL})", f"s_accounts AS ({ACCOUNTS_UPSERT_SQL})")
-
-
-DIM_CLIENTS_AFTER_ACCOUNT_UPDATES_SQL = _dim_after_updates_sql()
+DIM_CLIENTS_AFTER_ACCOUNT_UPDATES_SQL = dim_clients_sql(ACCOUNTS_UPSERT_SQL)
 
 
 def _upsert_report_sql() -> str:

@@ -64,7 +64,8 @@ LATEST_BALANCE_SCHEMA = T.StructType([
 ])
 
 
-# Table property that names the stream checkpoint a sink table belongs to.
+# Table property with the id of the stream checkpoint a sink table belongs to. It holds no path, because Spark
+# masks property values that look like addresses.
 CHECKPOINT_PROPERTY = "layerline.checkpoint"
 
 
@@ -75,12 +76,12 @@ def _checkpoint_of(spark: SparkSession, database: str, table: str) -> str:
     stopped, and a table that the catalog has lost is built anew from the
     topic's start.
     """
+    run = uuid.uuid4().hex
     if Lakehouse(spark).exists(database, table):
-        name = Lakehouse.qualified(database, table)
-        for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect():
+        for row in spark.sql(f"SHOW TBLPROPERTIES {Lakehouse.qualified(database, table)}").collect():
             if row["key"] == CHECKPOINT_PROPERTY:
-                return row["value"]
-    return f"{Lakehouse(spark).root}/checkpoints/{database}/{table}/{uuid.uuid4().hex}"
+                run = row["value"]
+    return f"{Lakehouse(spark).root}/checkpoints/{run}"
 
 
 def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> DataFrame:
@@ -96,8 +97,8 @@ def _drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, out
         known = sink.lakehouse.exists(sink.database, sink.table)
         sink(batch, batch_id)
         if not known and sink.lakehouse.exists(sink.database, sink.table):
-            name = Lakehouse.qualified(sink.database, sink.table)
-            batch.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{checkpoint}')")
+            name, run = Lakehouse.qualified(sink.database, sink.table), checkpoint.rsplit("/", 1)[1]
+            batch.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{run}')")
 
     query = (
         stream.writeStream.outputMode(output_mode)

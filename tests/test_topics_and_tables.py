@@ -73,6 +73,20 @@ def test_stream_tables_stay_and_resume(spark, folder_topic, tmp_path):
     assert_same_rows(jobs.stream_upsert_silver_transactions(spark, source), first)
 
 
+@pytest.mark.parametrize("job", [jobs.stream_hourly_volume, jobs.stream_account_latest_balance])
+def test_a_resumed_stream_adds_new_messages_only(spark, folder_topic, tmp_path, job):
+    source = str(tmp_path / "source")
+    shutil.copytree(folder_topic, source)
+    first = [tuple(r) for r in job(spark, source).collect()]
+    assert_same_rows(job(spark, source), first)
+    runs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+        "pathGlobFilter", "metadata").load(f"{Lakehouse(spark).root}/checkpoints")
+    before = runs.count()
+    read_table(spark, source, "trans_messages").limit(10).write.mode("append").parquet(f"{source}/trans_messages.parquet")
+    job(spark, source)
+    assert runs.count() == before
+
+
 def test_a_changed_file_is_published_and_landed(spark, sf001, tmp_path):
     source, records = str(tmp_path / "source"), read_table(spark, sf001, "trans_records")
     for rows in (10, 30):

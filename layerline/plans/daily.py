@@ -28,6 +28,7 @@ from layerline.plans.silver import (
     transaction_topic,
 )
 from layerline.sources.landing import read_table
+from layerline.sources.messages import Topic
 from layerline.streaming.ingest import ingest_transactions, read_landed_transactions
 
 
@@ -47,14 +48,24 @@ class DailyRun:
     gold: DataFrame
 
 
-def run_daily(spark: SparkSession, source_dir: str) -> DailyRun:
+def run_daily(spark: SparkSession, source_dir: str, topic: Topic | None = None) -> DailyRun:
+    """One day's run over the landing folder ``source_dir``.
+
+    With a ``topic``, a broker's or one kept in files, the folder is scanned and
+    every dataset in it is loaded with the reader its name asks for, CSV and
+    Parquet mixed. Without one, the folder holds the topic and the banking
+    datasets as ``<name>.parquet``, and perhaps other tables, which stay unread.
+    """
     sink = landing_transactions_dir(spark, source_dir)
-    ingest_transactions(spark, transaction_topic(source_dir), sink)
+    ingest_transactions(spark, topic or transaction_topic(source_dir), sink)
 
     loader = SilverLoader(spark)
-    readers = {name: (lambda n=name: read_table(spark, source_dir, n)) for name in BANKING_LANDING}
-    readers["transactions"] = lambda: read_landed_transactions(spark, sink)
-    results = loader.load_all(readers)
+    transactions = {"transactions": lambda: read_landed_transactions(spark, sink)}
+    if topic:
+        results = loader.load_folder(source_dir, more=transactions)
+    else:
+        readers = {name: (lambda n=name: read_table(spark, source_dir, n)) for name in BANKING_LANDING}
+        results = loader.load_all(readers | transactions)
     for r in results:
         log.info("silver %s: %s rows=%s error=%s", r.table, r.status, r.rows, r.error)
     failed = [r for r in results if r.status != "loaded"]

@@ -146,13 +146,25 @@ class SilverLoader:
             futures = [pool.submit(load, d, make) for d, make in datasets.items()]
             return [f.result() for f in futures]
 
-    def load_folder(self, folder: str, parallel: int = 4) -> list[LoadResult]:
+    def _read_entry(self, dataset: str, path: str, fmt: str) -> DataFrame:
+        """One landing entry. In CSV, columns that silver keeps as text are read as text, so ``1.50`` stays so."""
+        df = read_landing(self.spark, path, fmt)
+        if fmt != "csv":
+            return df
+        text = {c.source for c in self.mapping.spec(dataset).columns if isinstance(c.data_type, T.StringType)}
+        schema = T.StructType([
+            T.StructField(f.name, T.StringType() if f.name in text else f.dataType) for f in df.schema.fields])
+        return read_landing(self.spark, path, fmt, schema)
+
+    def load_folder(self, folder: str, parallel: int = 4,
+                    more: dict[str, Callable[[], DataFrame]] | None = None) -> list[LoadResult]:
         """Scan a landing folder and refresh the silver table of every dataset the mapping knows.
 
         Each entry is read by the reader its name implies (CSV with a header and
         inferred types, or Parquet). Entries without a reader or without a
         mapping are reported as failed instead of stopping the load. Only the
-        entry list (one row per dataset) reaches the driver.
+        entry list (one row per dataset) reaches the driver. ``more`` holds
+        readers of datasets that lie elsewhere.
         """
         entries = landing_scan(self.spark, folder).collect()
         readers: dict[str, Callable[[], DataFrame]] = {}
@@ -163,7 +175,8 @@ class SilverLoader:
             elif e["name"] not in self.mapping:
                 results.append(LoadResult(e["name"], "failed", None, f"no mapping for dataset {e['name']}"))
             else:
-                readers[e["name"]] = lambda p=e["path"], f=e["format"]: read_landing(self.spark, p, f)
+                readers[e["name"]] = lambda n=e["name"], p=e["path"], f=e["format"]: self._read_entry(n, p, f)
+        readers |= more or {}
         return self.load_all(readers, parallel) + results
 
     def report(self, results: list[LoadResult]) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerline.plans import analytics, daily, gold, households, loan_model, marts, merges, quality, silver
+from layerline.plans import analytics, daily, gold, households, loan_history, loan_model, marts, merges, quality, silver, statements
 from layerline.session import build_session
 from layerline.streaming import jobs as stream
 
@@ -64,6 +64,8 @@ JOBS: dict[str, Job] = {
     "loan_amount_check": quality.loan_amount_check,
     "mapping_validation": quality.mapping_validation,
     "landing_scan": quality.landing_scan_job,
+    "account_statements": statements.account_statements_job,
+    "loan_status_history": loan_history.loan_status_history_job,
     "stream_ingest_transactions": stream.stream_ingest_transactions,
     "stream_corrupt_quarantine": stream.stream_corrupt_quarantine,
     "stream_dedup_transactions": stream.stream_dedup_transactions,

@@ -16,7 +16,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerline.plans import analytics, daily, gold, households, loan_history, loan_model, marts, merges, quality, silver, statements
+from layerline.plans import (
+    analytics,
+    backfill,
+    daily,
+    gold,
+    households,
+    loan_history,
+    loan_model,
+    marts,
+    merges,
+    quality,
+    silver,
+    statements,
+)
 from layerline.session import build_session
 from layerline.streaming import jobs as stream
 
@@ -69,6 +82,8 @@ JOBS: dict[str, Job] = {
     "stream_ingest_transactions": stream.stream_ingest_transactions,
     "stream_corrupt_quarantine": stream.stream_corrupt_quarantine,
     "stream_dedup_transactions": stream.stream_dedup_transactions,
+    "stream_dedup_transactions_bounded": stream.stream_dedup_transactions_bounded,
+    "legacy_transactions_backfill": backfill.legacy_transactions_backfill,
     "stream_upsert_silver_transactions": stream.stream_upsert_silver_transactions,
     "stream_hourly_volume": stream.stream_hourly_volume,
     "stream_account_latest_balance": stream.stream_account_latest_balance,

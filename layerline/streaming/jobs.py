@@ -32,6 +32,7 @@ from layerline.session import source_tag
 from layerline.sources.catalog import SILVER_ZONE, Lakehouse
 from layerline.sources.landing import read_table
 from layerline.sources.messages import Topic
+from layerline.streaming.bounded_dedup import dedup_within_horizon
 from layerline.streaming.ingest import (
     checkpoint_beside,
     drain,
@@ -164,6 +165,17 @@ def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame
                               _checkpoint_of(spark, STREAM_ZONE, table))
 
 
+def stream_dedup_transactions_bounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions without re-sends in an append-only sink that remembers the ids of a fixed time only."""
+    folder = f"{Lakehouse(spark).root}/landing/{source_tag(source_dir)}/dedup_bounded"
+    return dedup_within_horizon(spark, transaction_topic(source_dir), folder)
+
+
+def stored_latest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows behind the silver upsert of ``source_dir``, with the position of each row's message."""
+    return Lakehouse(spark).read(STREAM_ZONE, f"transactions_latest_{source_tag(source_dir)}")
+
+
 def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions kept current by merging each micro-batch on trans_id (latest message wins).
 

@@ -175,7 +175,8 @@ def _scanner(automaton: Broadcast):
                          _without(text, spans) if spans else None))
         return pd.DataFrame(rows, columns=["n_words", "hits", "items", "kept"])
 
-    return scan
+    # Otherwise a filter on the result would be moved below it and scan every text once more.
+    return scan.asNondeterministic()
 
 
 def _item_sets(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -190,26 +191,27 @@ def _item_sets(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[str
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-               most_words: int = AUTOMATON_WORDS) -> DataFrame:
-    """``docs`` with a struct column ``leaks``, replacing one of that name.
+               most_words: int = AUTOMATON_WORDS, into: str = "leaks") -> DataFrame:
+    """``docs`` with a struct column ``into``, replacing one of that name.
 
-    ``leaks`` holds the text's ``n_words``; ``hits``, the spans of words inside
+    It holds the text's ``n_words``; ``hits``, the spans of words inside
     benchmark windows, from ``first`` to ``last``; ``items``, the item ids of
     those windows, sorted; and ``kept``, the text without the hits, null if there
     are none. A null text has no words. Items without an id or a text are left out.
     """
     context = docs.sparkSession.sparkContext
-    out = docs.withColumn("leaks", F.lit(None).cast(f"struct<{LEAKS.replace(' ', ':').replace(',:', ',')}>"))
+    out = docs.withColumn(into, F.lit(None).cast(f"struct<{LEAKS.replace(' ', ':').replace(',:', ',')}>"))
     for number, items in enumerate(_item_sets(benchmark, most_words)):
         scan = _scanner(context.broadcast(SuffixAutomaton(items, window)))
         if number:  # each pass in a job of its own, so that a worker holds one automaton
             out = staged(out, "leaks")
         text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-        out = out.withColumn("leaks", scan(text, F.coalesce("leaks.hits", F.array()), F.coalesce("leaks.items", F.array())))
+        before = [F.coalesce(f"{into}.{part}", F.array()) for part in ("hits", "items")]
+        out = out.withColumn(into, scan(text, *before))
     return out
 
 
-def _hit_words(leaks: str = "leaks") -> Column:
+def _hit_words(leaks: str) -> Column:
     return F.aggregate(f"{leaks}.hits", F.lit(0).cast("long"), lambda n, hit: n + hit["last"] - hit["first"] + 1)
 
 
@@ -221,9 +223,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     than ``max_coverage`` goes as a whole. ``n_chars``, if there is one, is set anew
     where a text changed.
     """
-    kept = find_leaks(docs, benchmark, window).where(_hit_words() <= F.col("leaks.n_words") * max_coverage)
-    text = F.coalesce("leaks.kept", "text")
-    chars = {"n_chars": F.when(F.col("leaks.kept").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(
+    found = find_leaks(docs, benchmark, window, into="__leaks")
+    kept = found.where(_hit_words("__leaks") <= F.col("__leaks.n_words") * max_coverage)
+    text = F.coalesce("__leaks.kept", "text")
+    chars = {"n_chars": F.when(F.col("__leaks.kept").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(
         docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return kept.withColumns({"text": text, **chars}).select(*docs.columns)
 
@@ -232,7 +235,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark windows, and a digest of the items they come from."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = _hit_words()
+    hit = _hit_words("leaks")
     return found.select(
         "doc_id", "leaks.n_words", hit.alias("n_hit"), F.size("leaks.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("leaks.items", ",").cast("binary"), 256).alias("items_sha256"),

@@ -220,8 +220,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_
         (row["doc_id"], row["toxic"], dict(zip(row["terms"], row["counts"]))) for row in rows])
 
 
-def with_scores(docs: DataFrame, model: ExampleIndex) -> DataFrame:
-    """``docs`` with a struct column ``toxicity`` of ``score`` and ``evidence``, replacing one of that name.
+def with_scores(docs: DataFrame, model: ExampleIndex, into: str = "toxicity") -> DataFrame:
+    """``docs`` with a struct column ``into`` of ``score`` and ``evidence``, replacing one of that name.
 
     The score lies between 0 and 1. A text without terms, such as an empty or
     null one, gets the share of toxic texts among such examples and no evidence.
@@ -232,7 +232,8 @@ def with_scores(docs: DataFrame, model: ExampleIndex) -> DataFrame:
     def score(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.score(text) for text in texts], columns=["score", "evidence"])
 
-    return docs.withColumn("toxicity", score("text"))
+    # Otherwise a filter on the score would be moved below it and score every text once more.
+    return docs.withColumn(into, score.asNondeterministic()("text"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -243,7 +244,7 @@ def held_out(doc_id: Column) -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score under ``threshold``, columns as they were."""
     model = fit(docs, labels.where(~held_out(F.col("doc_id"))))
-    return with_scores(docs, model).where(F.col("toxicity.score") < threshold).select(*docs.columns)
+    return with_scores(docs, model, "__toxicity").where(F.col("__toxicity.score") < threshold).select(*docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

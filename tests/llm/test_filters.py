@@ -57,7 +57,9 @@ def test_leaks_with_one_or_more_automata(leaky, most_words):
 
 
 def test_passages_are_cut_and_covered_documents_go(leaky):
-    kept = {r["doc_id"]: r["text"] for r in decontamination.decontaminate(*leaky).collect()}
+    rows = decontamination.decontaminate(*leaky).collect()
+    assert {r["leaks"] for r in rows} == {7}  # a column of the same name stays as it was
+    kept = {r["doc_id"]: r["text"] for r in rows}
     assert set(kept) == {1, 2, 3, 4}
     assert kept[1].startswith("Before that, \n! And much") and kept[3] is None
 

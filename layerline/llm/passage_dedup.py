@@ -1,7 +1,8 @@
 """Removing passages that several documents share, by runs of sentences.
 
 From every sentence of every text starts a run: the fewest sentences, two at
-least, that hold ``RUN_WORDS`` words. Runs are compared by hash over the whole
+least, that hold ``RUN_WORDS`` words. A sentence of twice as many words, such as
+a passage without full stops, is a run by itself. Runs are compared by hash over the whole
 corpus. The first place of a run, by document id and place, stays; sentences that a
 later place of any run covers are removed. A passage that was copied into many
 documents so remains in one of them, however its surroundings differ.
@@ -51,10 +52,10 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes = [xxhash.xxh3_128_digest(" ".join(words)) for words in sentences]
             last, words = -1, 0
             for first, own in enumerate(sentences):
-                while last + 1 < len(sentences) and (words < RUN_WORDS or last <= first):
+                while last + 1 < len(sentences) and words < (RUN_WORDS if last > first else 2 * RUN_WORDS):
                     last += 1
                     words += len(sentences[last])
-                if words < RUN_WORDS or last <= first:
+                if words < (RUN_WORDS if last > first else 2 * RUN_WORDS):
                     break
                 if own:
                     ids.append(doc_id)

@@ -85,6 +85,14 @@ def test_a_shared_passage_stays_in_its_first_document(spark):
                    5: ("", 0), 6: ("", 6)}
 
 
+def test_a_passage_without_full_stops(spark):
+    """Words made up for the test."""
+    passage = " ".join(f"word{n}" for n in range(50))
+    docs = spark.createDataFrame([(n, f"Start {n}.\n{passage}\nEnd {n}.") for n in (1, 2)], "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in passage_dedup.remove_repeated_passages(docs).collect()}
+    assert texts == {1: f"Start 1.\n{passage}\nEnd 1.", 2: "Start 2.\nEnd 2."}
+
+
 @pytest.mark.parametrize("block_rows", [8192, 3])
 def test_bytes_in_repeated_strings(spark, monkeypatch, block_rows):
     monkeypatch.setattr(suffix_dedup, "BLOCK_ROWS", block_rows)

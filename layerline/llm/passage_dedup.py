@@ -1,8 +1,8 @@
 """Removing passages that several documents share, by runs of sentences.
 
 From every sentence of every text starts a run: the fewest sentences, two at
-least, that hold ``RUN_WORDS`` words. A sentence of twice as many words, such as
-a passage without full stops, is a run by itself. Runs are compared by hash over the whole
+least, that hold ``RUN_WORDS`` words. A sentence of ``LONG_SENTENCE`` words, such
+as one in a passage without full stops, is a run by itself. Runs are compared by hash over the whole
 corpus. The first place of a run, by document id and place, stays; sentences that a
 later place of any run covers are removed. A passage that was copied into many
 documents so remains in one of them, however its surroundings differ.
@@ -28,6 +28,7 @@ from layerline.sources.landing import read_table
 from layerline.sources.staging import staged
 
 RUN_WORDS = 20
+LONG_SENTENCE = 40
 
 # A sentence ends with closing marks or a line break, and includes the white space behind them.
 _END = re.compile(r"(?:[.!?]+(?=\s)|[。！？]+|\n)\s*")
@@ -44,34 +45,37 @@ def split_sentences(text: str | None) -> list[str]:
     return [text[start:end] for start, end in zip(ends, ends[1:]) if start < end]
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, firsts, lasts, digests = [], [], [], []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            sentences = [_WORD.findall(sentence) for sentence in split_sentences(text.lower())]
-            hashes = [xxhash.xxh3_128_digest(" ".join(words)) for words in sentences]
-            last, words = -1, 0
-            for first, own in enumerate(sentences):
-                while last + 1 < len(sentences) and words < (RUN_WORDS if last > first else 2 * RUN_WORDS):
-                    last += 1
-                    words += len(sentences[last])
-                if words < (RUN_WORDS if last > first else 2 * RUN_WORDS):
-                    break
-                if own:
-                    ids.append(doc_id)
-                    firsts.append(first)
-                    lasts.append(last)
-                    digests.append(xxhash.xxh3_128_digest(b"".join(hashes[first:last + 1])))
-                words -= len(own)
-        halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-        yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "first": np.array(firsts, dtype=np.int32),
-                            "last": np.array(lasts, dtype=np.int32), "high": halves[:, 0], "low": halves[:, 1]})
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def _run_finder(run_words: int, long_sentence: int):
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, firsts, lasts, digests = [], [], [], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                sentences = [_WORD.findall(sentence) for sentence in split_sentences(text.lower())]
+                hashes = [xxhash.xxh3_128_digest(" ".join(words)) for words in sentences]
+                last, words = -1, 0
+                for first, own in enumerate(sentences):
+                    while last + 1 < len(sentences) and words < (run_words if last > first else long_sentence):
+                        last += 1
+                        words += len(sentences[last])
+                    if words < (run_words if last > first else long_sentence):
+                        break
+                    if own:
+                        ids.append(doc_id)
+                        firsts.append(first)
+                        lasts.append(last)
+                        digests.append(xxhash.xxh3_128_digest(b"".join(hashes[first:last + 1])))
+                    words -= len(own)
+            halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+            yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "first": np.array(firsts, dtype=np.int32),
+                                "last": np.array(lasts, dtype=np.int32), "high": halves[:, 0], "low": halves[:, 1]})
+
+    return runs
+
+
+def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS, long_sentence: int = LONG_SENTENCE) -> DataFrame:
     """``doc_id`` and ``spans``, its runs of sentences (``first``, ``last``) that occur earlier in the corpus."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    runs = staged(texts.mapInPandas(_runs, RUNS), "runs")
+    runs = staged(texts.mapInPandas(_run_finder(run_words, long_sentence), RUNS), "runs")
     earliest = runs.groupBy("high", "low").agg(
         F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
     earliest = staged(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
@@ -91,7 +95,8 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS,
+                             long_sentence: int = LONG_SENTENCE) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cut, and ``n_sentences`` and ``n_removed``, which replace such columns.
 
     Case, punctuation and white space don't tell runs apart. Null and empty
@@ -99,7 +104,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     document; rows without an id keep their texts.
     """
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    spans = repeated_runs(docs).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    spans = repeated_runs(docs, run_words, long_sentence).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     cut = pandas_udf(_cut, KEPT)
     joined = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").withColumn("__kept", cut("text", "__spans"))
     return joined.withColumn("text", F.col("__kept.text")).select(*columns, "__kept.n_sentences", "__kept.n_removed")

@@ -1,8 +1,8 @@
 """Scalar column functions: decoding, conformance, JSON and calendar helpers."""
 
 from layerline.functions.birth_number import birth_number_dob, birth_number_gender, birth_number_parts
-from layerline.functions.conform import check_length, conform, int_from_text, nan_to_null, round_to_decimal
-from layerline.functions.dates import date_to_iso, month_start, utc_hour_start, yymmdd_to_date
+from layerline.functions.conform import check_length, conform, int_from_text, nan_to_null
+from layerline.functions.dates import date_to_iso, month_start, yymmdd_to_date
 from layerline.functions.json_codec import (
     TRANSACTION_FIELDS,
     TRANSACTION_SCHEMA,
@@ -27,8 +27,6 @@ __all__ = [
     "is_json_object",
     "month_start",
     "nan_to_null",
-    "round_to_decimal",
-    "utc_hour_start",
     "value_text",
     "yymmdd_to_date",
 ]

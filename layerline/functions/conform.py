@@ -23,17 +23,6 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def round_to_decimal(c: Column, dtype: T.DecimalType, source: T.DataType | None = None) -> Column:
-    """Round to the decimal's scale, halves away from zero; NaN becomes NULL.
-
-    Use :func:`conform` for loads: it also fails on values too large for the
-    precision, whatever the session's ANSI setting.
-    """
-    if source is not None and isinstance(source, _FRACTIONAL):
-        c = nan_to_null(c)
-    return c.cast(dtype)
-
-
 _INTEGRAL_RANGES = {
     T.ByteType: (-(2**7), 2**7 - 1),
     T.ShortType: (-(2**15), 2**15 - 1),

@@ -34,9 +34,3 @@ def date_to_iso(c: Column) -> Column:
 def month_start(c: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(c, "month")
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding a timestamp, independent of the session time zone."""
-    seconds = F.unix_seconds(ts)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

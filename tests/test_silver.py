@@ -60,10 +60,10 @@ def test_rounding_halves_away_from_zero(spark):
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    from layerline.functions.conform import round_to_decimal
+    from layerline.functions.conform import conform
 
     df = spark.createDataFrame([(46.7,), (0.43,), (2.5,), (-2.5,), (3373.5,), (float("nan"),)], "d double")
-    out = [r[0] for r in df.select(round_to_decimal(F.col("d"), T.DecimalType(10, 0), T.DoubleType())).collect()]
+    out = [r[0] for r in df.select(conform(F.col("d"), T.DoubleType(), T.DecimalType(10, 0))).collect()]
     assert [None if v is None else int(v) for v in out] == [47, 0, 3, -3, 3374, None]
 
 

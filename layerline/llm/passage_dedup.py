@@ -1,11 +1,14 @@
-"""Removing passages that several documents share, by runs of sentences.
-
-From every sentence of every text starts a run: the fewest sentences, two at
-least, that hold ``RUN_WORDS`` words. A sentence of ``LONG_SENTENCE`` words, such
-as one in a passage without full stops, is a run by itself. Runs are compared by hash over the whole
-corpus. The first place of a run, by document id and place, stays; sentences that a
-later place of any run covers are removed. A passage that was copied into many
-documents so remains in one of them, however its surroundings differ.
+"""Removing passages that several documents share, wherever they begin and end.
+
+Texts are cut into spans of a few words. A span starts with each sentence, and
+inside sentences where a pair of words has the least hash among its neighbours, so
+that a passage falls into the same spans in every text, also when it was taken
+from the middle of a sentence. Runs are the fewest spans that hold ``RUN_WORDS``
+words, counted from every span on and back from every span. They are compared by
+hash over the whole corpus. The first place of a run, by document id and place,
+stays; words that a later place of any run covers are removed. A passage that was
+copied into many documents so remains in one of them, however its surroundings
+differ. Up to a span of it may stay at either end, if that lies inside a sentence.
 
 Only hashes and places are shuffled to find the runs; a run that very many
 documents share is first reduced to its first place, and then joined back as a
@@ -15,7 +18,8 @@ table of its own, which lets Spark split it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,13 +32,14 @@ from layerline.sources.landing import read_table
 from layerline.sources.staging import staged
 
 RUN_WORDS = 20
-LONG_SENTENCE = 40
+# Spans inside a sentence start more than this many words apart, and from its ends.
+NEAR = 3
 
 # A sentence ends with closing marks or a line break, and includes the white space behind them.
 _END = re.compile(r"(?:[.!?]+(?=\s)|[。！？]+|\n)\s*")
 _WORD = re.compile(r"\w+")
 
-RUNS = "doc_id long, first int, last int, high long, low long"
+RUNS = "doc_id long, first int, end int, high long, low long"
 KEPT = "n_sentences long, n_removed long, text string"
 
 
@@ -45,72 +50,123 @@ def split_sentences(text: str | None) -> list[str]:
     return [text[start:end] for start, end in zip(ends, ends[1:]) if start < end]
 
 
-def _run_finder(run_words: int, long_sentence: int):
+class WordHashes(dict):
+    """Hashes of words, whatever their case, kept for reuse."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > 1_000_000:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word.lower())
+        return value
+
+
+def span_starts(words: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """Places of the words that start a span, and the end; ``sentences`` are those that start a sentence."""
+    pairs = np.full(len(words) + 1 + 2 * NEAR, np.iinfo(np.uint64).max, dtype=np.uint64)
+    own = pairs[NEAR:NEAR + len(words) + 1]
+    own[1:-1] = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) | np.uint64(1)
+    own[sentences] = own[0] = own[-1] = 0
+    least = own.copy()
+    for shift in range(2 * NEAR + 1):
+        np.minimum(least, pairs[shift:shift + len(own)], out=least)
+    return np.flatnonzero(own == least)
+
+
+def find_runs(starts: np.ndarray, run_words: int) -> np.ndarray:
+    """First words and ends of the shortest runs of spans with ``run_words`` words, from each span on and back."""
+    ends = np.searchsorted(starts, starts + run_words)
+    firsts = np.searchsorted(starts, starts - run_words, side="right") - 1
+    on, back = ends < len(starts), firsts >= 0
+    # Both places in one number sort much faster than pairs.
+    runs = np.unique(np.concatenate([starts[on] << 32 | starts[ends[on]], starts[firsts[back]] << 32 | starts[back]]))
+    return np.stack([runs >> 32, runs & 0xFFFFFFFF], axis=1)
+
+
+def _run_finder(run_words: int):
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = WordHashes()
         for batch in batches:
-            ids, firsts, lasts, digests = [], [], [], []
+            ids, places, digests = [], [np.zeros((0, 2), np.int64)], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                sentences = [_WORD.findall(sentence) for sentence in split_sentences(text.lower())]
-                hashes = [xxhash.xxh3_128_digest(" ".join(words)) for words in sentences]
-                last, words = -1, 0
-                for first, own in enumerate(sentences):
-                    while last + 1 < len(sentences) and words < (run_words if last > first else long_sentence):
-                        last += 1
-                        words += len(sentences[last])
-                    if words < (run_words if last > first else long_sentence):
-                        break
-                    if own:
-                        ids.append(doc_id)
-                        firsts.append(first)
-                        lasts.append(last)
-                        digests.append(xxhash.xxh3_128_digest(b"".join(hashes[first:last + 1])))
-                    words -= len(own)
+                sentences = [_WORD.findall(sentence) for sentence in split_sentences(text)]
+                lengths = np.array([len(words) for words in sentences], dtype=np.int64)
+                if lengths.sum() < run_words:
+                    continue
+                words = np.fromiter(map(known.__getitem__, chain.from_iterable(sentences)), np.uint64, lengths.sum())
+                found = find_runs(span_starts(words, np.cumsum(lengths)), run_words)
+                hashed = words.tobytes()
+                digests += [xxhash.xxh3_128_digest(hashed[8 * first:8 * end]) for first, end in found.tolist()]
+                places.append(found)
+                ids += [doc_id] * len(found)
             halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "first": np.array(firsts, dtype=np.int32),
-                                "last": np.array(lasts, dtype=np.int32), "high": halves[:, 0], "low": halves[:, 1]})
+            firsts, ends = np.concatenate(places).astype(np.int32).T
+            yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "first": firsts, "end": ends,
+                                "high": halves[:, 0], "low": halves[:, 1]})
 
     return runs
 
 
-def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS, long_sentence: int = LONG_SENTENCE) -> DataFrame:
-    """``doc_id`` and ``spans``, its runs of sentences (``first``, ``last``) that occur earlier in the corpus."""
+def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
+    """``doc_id`` and ``spans``, its runs of words (``first``, ``end``) that occur earlier in the corpus."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    runs = staged(texts.mapInPandas(_run_finder(run_words, long_sentence), RUNS), "runs")
+    runs = staged(texts.mapInPandas(_run_finder(run_words), RUNS), "runs")
     earliest = runs.groupBy("high", "low").agg(
         F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
     earliest = staged(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
     later = runs.join(earliest, ["high", "low"]).where(F.struct("doc_id", "first") != F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+
+
+def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> tuple[int, int, str]:
+    """How many sentences ``text`` has, how many of them lose words, and the text without the words of ``spans``."""
+    sentences = split_sentences(text)
+    gone = np.zeros(len(_WORD.findall(text)), dtype=bool)
+    for first, end in spans:
+        gone[first:end] = True
+    kept, lost, at, whole = [], 0, 0, False
+    for sentence in sentences:
+        places = [match.start() for match in _WORD.finditer(sentence)]
+        own = gone[at:at + len(places)]
+        at += len(places)
+        # Marks without a word go with the sentence before them.
+        whole = bool(own.all()) if places else whole
+        lost += whole or bool(own.any())
+        if not whole:
+            edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
+            start = 0
+            for first, end in zip(edges[::2], edges[1::2]):
+                kept.append(sentence[start:places[first] if first else 0])
+                start = places[end] if end < len(places) else len(sentence)
+            kept.append(sentence[start:])
+    return len(sentences), lost, "".join(kept)
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own in zip(texts, spans):
-        sentences = split_sentences(text)
-        removed = np.zeros(len(sentences), dtype=bool)
-        for span in own if own is not None else ():
-            removed[span["first"]:span["last"] + 1] = True
-        kept = text if not removed.any() else "".join(s for s, gone in zip(sentences, removed) if not gone)
-        rows.append((len(sentences), int(removed.sum()), kept))
+        if own is None:
+            rows.append((len(split_sentences(text)), 0, text))
+        else:
+            rows.append(cut_words(text, [(span["first"], span["end"]) for span in own]))
     return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "text"])
 
 
-def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS,
-                             long_sentence: int = LONG_SENTENCE) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cut, and ``n_sentences`` and ``n_removed``, which replace such columns.
 
+    ``n_removed`` counts the sentences that lost words.
     Case, punctuation and white space don't tell runs apart. Null and empty
     texts have no sentences and stay as they are. Rows of equal ids count as one
     document; rows without an id keep their texts.
     """
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    spans = repeated_runs(docs, run_words, long_sentence).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    spans = repeated_runs(docs, run_words).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     cut = pandas_udf(_cut, KEPT)
     joined = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").withColumn("__kept", cut("text", "__spans"))
     return joined.withColumn("text", F.col("__kept.text")).select(*columns, "__kept.n_sentences", "__kept.n_removed")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without passages that an earlier one has, and how many sentences that took."""
+    """All documents without passages that an earlier one has, and how many sentences lost words."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs)

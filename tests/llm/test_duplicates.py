@@ -93,6 +93,31 @@ def test_a_passage_without_full_stops(spark):
     assert texts == {1: f"Start 1.\n{passage}\nEnd 1.", 2: "Start 2.\nEnd 2."}
 
 
+def test_passages_cut_in_mid_sentence(spark):
+    """Words made up for the test; each passage starts and ends inside sentences, and so does the place it is put."""
+    random.seed(6)
+    words = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("ab", "el", "in", "or", "um", "ys", "ath", "esk")]
+
+    def prose(size):
+        return [word + random.choice(["", "", "", "", "", "", "", "", ",", "."]) for word in random.choices(words, k=size)]
+
+    rows, own = [], {}
+    for n in range(40):
+        source, before, after = prose(200), prose(33), prose(33)
+        start = random.randrange(140)
+        rows += [(n, " ".join(source)), (100 + n, " ".join(before + source[start:start + 55] + after))]
+        own[100 + n] = before, after
+    texts = dict(passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "doc_id", "text").collect())
+    assert all(texts[n] == text for n, text in rows if n < 100)
+    left = []
+    for n, (before, after) in own.items():
+        kept = texts[n].split()
+        assert kept[:30] == before[:30] and kept[-30:] == after[-30:]
+        left.append(len(kept) - 66)
+    assert max(left) < 28 and sum(left) < 40 * 11
+
+
 @pytest.mark.parametrize("block_rows", [8192, 3])
 def test_bytes_in_repeated_strings(spark, monkeypatch, block_rows):
     monkeypatch.setattr(suffix_dedup, "BLOCK_ROWS", block_rows)

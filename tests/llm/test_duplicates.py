@@ -118,6 +118,14 @@ def test_passages_cut_in_mid_sentence(spark):
     assert max(left) < 28 and sum(left) < 40 * 11
 
 
+def test_passages_of_texts_that_share_an_id(spark):
+    """Words made up for the test; only the second text of document 2 repeats something."""
+    passage, other = (" ".join(f"{start}{n}" for n in range(50)) + "." for start in ("word", "other"))
+    rows = [(1, passage), (2, other), (2, f"{passage} The end.")]
+    out = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["text"]) for r in out.collect()) == [(1, passage), (2, "The end."), (2, other)]
+
+
 @pytest.mark.parametrize("block_rows", [8192, 3])
 def test_bytes_in_repeated_strings(spark, monkeypatch, block_rows):
     monkeypatch.setattr(suffix_dedup, "BLOCK_ROWS", block_rows)

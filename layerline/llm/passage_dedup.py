@@ -39,7 +39,7 @@ NEAR = 3
 _END = re.compile(r"(?:[.!?]+(?=\s)|[。！？]+|\n)\s*")
 _WORD = re.compile(r"\w+")
 
-RUNS = "doc_id long, text_key long, first int, end int, high long, low long"
+RUNS = "doc_id long, first int, end int, high long, low int"
 KEPT = "n_sentences long, n_removed long, text string"
 
 
@@ -86,8 +86,8 @@ def _run_finder(run_words: int):
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
-            ids, keys, places, digests = [], [], [np.zeros((0, 2), np.int64)], []
-            for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
+            ids, places, digests = [], [np.zeros((0, 2), np.int64)], []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 sentences = [_WORD.findall(sentence) for sentence in split_sentences(text)]
                 lengths = np.array([len(words) for words in sentences], dtype=np.int64)
                 if lengths.sum() < run_words:
@@ -98,28 +98,30 @@ def _run_finder(run_words: int):
                 digests += [xxhash.xxh3_128_digest(hashed[8 * first:8 * end]) for first, end in found.tolist()]
                 places.append(found)
                 ids += [doc_id] * len(found)
-                keys += [text_key] * len(found)
             halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
             firsts, ends = np.concatenate(places).astype(np.int32).T
-            yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "text_key": np.array(keys, dtype=np.int64),
-                                "first": firsts, "end": ends, "high": halves[:, 0], "low": halves[:, 1]})
+            yield pd.DataFrame({"doc_id": np.array(ids, dtype=np.int64), "first": firsts, "end": ends,
+                                "high": halves[:, 0], "low": halves[:, 1].astype(np.int32)})
 
     return runs
 
 
 def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``spans``, the text's runs of words (``first``, ``end``) that occur earlier.
-
-    ``text_key`` is a hash that tells texts of equal ids apart.
-    """
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), "text")
+    """``doc_id`` and ``spans``, its runs of words (``first``, ``end``, hash ``high``) that occur earlier in the corpus."""
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     runs = staged(texts.mapInPandas(_run_finder(run_words), RUNS), "runs")
     earliest = runs.groupBy("high", "low").agg(
-        F.min(F.struct("doc_id", "text_key", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
+        F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
     earliest = staged(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
-    later = runs.join(earliest, ["high", "low"]).where(F.struct("doc_id", "text_key", "first") != F.col("earliest"))
-    return later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    later = runs.join(earliest, ["high", "low"]).where(F.struct("doc_id", "first") != F.col("earliest"))
+    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end", "high")).alias("spans"))
+
+
+def _own_spans(text: str, spans: Iterable[dict], known: WordHashes) -> list[tuple[int, int]]:
+    """Those of ``spans`` whose words ``text`` has; the others come from another text of the same id."""
+    words = np.array([known[word] for word in _WORD.findall(text)], dtype=np.uint64).tobytes()
+    return [(span["first"], span["end"]) for span in spans if span["high"] == int.from_bytes(
+        xxhash.xxh3_128_digest(words[8 * span["first"]:8 * span["end"]])[:8], "little", signed=True)]
 
 
 def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> tuple[int, int, str]:
@@ -147,12 +149,12 @@ def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> tuple[int, int, st
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
+    rows, known = [], WordHashes()
     for text, own in zip(texts, spans):
-        if own is None:
+        if own is None or text is None:
             rows.append((len(split_sentences(text)), 0, text))
         else:
-            rows.append(cut_words(text, [(span["first"], span["end"]) for span in own]))
+            rows.append(cut_words(text, _own_spans(text, own, known)))
     return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "text"])
 
 
@@ -161,15 +163,14 @@ def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> Dat
 
     ``n_removed`` counts the sentences that lost words.
     Case, punctuation and white space don't tell runs apart. Null and empty
-    texts have no sentences and stay as they are. Rows alike in id and text count
-    as one document; rows without an id keep their texts.
+    texts have no sentences and stay as they are. Where texts of one id differ,
+    each loses only what it repeats itself; what they have at the same place
+    counts once. Rows without an id keep their texts.
     """
     columns = [c for c in docs.columns if c not in ("n_sentences", "n_removed")]
-    spans = repeated_runs(docs, run_words).select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__spans"))
+    spans = repeated_runs(docs, run_words).select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     cut = pandas_udf(_cut, KEPT)
-    joined = docs.join(spans, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__key")), "left").withColumn(
-        "__kept", cut("text", "__spans"))
+    joined = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").withColumn("__kept", cut("text", "__spans"))
     return joined.withColumn("text", F.col("__kept.text")).select(*columns, "__kept.n_sentences", "__kept.n_removed")
 
 

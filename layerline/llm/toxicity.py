@@ -34,7 +34,7 @@ TERMS = 5_000
 # A term must lie this many standard deviations above its expected count in toxic texts.
 LEAST_DEVIATION = 8.0
 LEAST_TEXTS = 5
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(4, 11)
 NEIGHBOURS = 15
 BLOCK = 512
 # The share of toxic texts without any term counts as a neighbour of this similarity.
@@ -54,11 +54,15 @@ def _text_words(text: str | None) -> Counter:
 
 
 class Vocabulary:
-    """Numbers of the chosen terms, and the terms of words met before."""
+    """Numbers of the chosen terms, the most telling first, and the terms of words met before.
+
+    A word counts as its most telling term only: its beginnings are nested, and
+    together would outweigh the other words.
+    """
 
     def __init__(self, terms: Iterable[str]) -> None:
         self.numbers = {term: number for number, term in enumerate(terms)}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, int] = {}
 
     def counts(self, text: str | None) -> dict[int, int]:
         """How often each term occurs in ``text``."""
@@ -69,9 +73,9 @@ class Vocabulary:
         for word, count in _text_words(text).items():
             own = known.get(word)
             if own is None:
-                own = known[word] = tuple(numbers[term] for term in word_terms(word) if term in numbers)
-            for number in own:
-                found[number] = found.get(number, 0) + count
+                own = known[word] = min((numbers[term] for term in word_terms(word) if term in numbers), default=-1)
+            if own >= 0:
+                found[own] = found.get(own, 0) + count
         return found
 
 
@@ -172,7 +176,11 @@ def _least_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
-    """The terms that occur in toxic examples far more often than chance explains, the clearest first."""
+    """The terms that occur in toxic examples far more often than chance explains, the most telling first.
+
+    A term tells as much as the share of toxic texts among those that have it, by
+    the lower end of its 90 % confidence interval (Wilson's); half is the least.
+    """
     total, toxic = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < total:
         return []
@@ -181,8 +189,10 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
     deviation = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) * (1 - F.col("texts") / (total + 1)))
     counts = examples.mapInPandas(_count_terms, "term string, texts long, toxic long").groupBy("term").agg(
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    chosen = counts.where((F.col("texts") >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION))
-    return [row["term"] for row in chosen.orderBy(deviation.desc(), "term").limit(most).select("term").collect()]
+    own, texts, z = F.col("toxic") / F.col("texts"), F.col("texts"), 1.64
+    telling = (own + z * z / 2 / texts - z * F.sqrt(own * (1 - own) / texts + z * z / 4 / texts / texts)) / (1 + z * z / texts)
+    chosen = counts.where((texts >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION) & (telling > 0.5))
+    return [row["term"] for row in chosen.orderBy(telling.desc(), "term").limit(most).select("term").collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_terms: int = TERMS) -> ExampleIndex:

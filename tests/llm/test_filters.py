@@ -93,6 +93,12 @@ def test_toxicity_on_held_out_labels(spark):
     assert all(r["evidence"] for r in labelled if r["toxic"])
 
 
+def test_a_word_counts_as_its_most_telling_term():
+    """Words made up for the test."""
+    vocabulary = toxicity.Vocabulary(["zorgblat*", "zorg*", "zorgb*", "quxfrump"])
+    assert vocabulary.counts("Zorgblating zorgblat, zorgon quxfrump other") == {0: 1, 1: 2, 3: 1}
+
+
 def test_nearest_examples_are_exact():
     """The block bounds drop no example that a full comparison finds."""
     import numpy as np

@@ -3,6 +3,7 @@
     python -m layerline list
     python -m layerline run daily_end_to_end /data/landing --show 20
     python -m layerline run fact_transactions /data/landing --output /data/out/fact_transactions
+    python -m layerline run daily_end_to_end /data/landing --topic bank.transactions --broker broker:9092
 
 Under ``spark-submit`` the session comes from the submit settings; otherwise a
 session with the recommended settings is built (``--master`` to choose where).
@@ -31,6 +32,7 @@ from layerline.plans import (
     statements,
 )
 from layerline.session import build_session
+from layerline.sources.messages import Topic
 from layerline.streaming import jobs as stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +95,19 @@ JOBS: dict[str, Job] = {
 }
 
 
+def _topic(parser: argparse.ArgumentParser, args: argparse.Namespace) -> Topic | None:
+    """The topic that the options name, if any."""
+    if not args.topic:
+        if args.broker or args.topic_files:
+            parser.error("--broker and --topic-files say where a --topic is")
+        return None
+    if args.job != "daily_end_to_end":
+        parser.error(f"{args.job} takes no --topic")
+    if bool(args.broker) == bool(args.topic_files):
+        parser.error("a --topic needs either --broker or --topic-files")
+    return Topic.broker(args.topic, args.broker) if args.broker else Topic.files(args.topic_files, name=args.topic)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="layerline", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -102,6 +117,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("source_dir", help="folder with one <name>.parquet entry per landing dataset")
     run.add_argument("--output", help="write the result as Parquet to this path")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
+    run.add_argument("--topic", help="with daily_end_to_end: the topic to drain; the landing folder is then scanned for datasets")
+    run.add_argument("--broker", help="bootstrap servers of the topic")
+    run.add_argument("--topic-files", help="folder or glob of message files that holds the topic instead of a broker")
     run.add_argument("--master", help="Spark master when not under spark-submit")
     args = parser.parse_args(argv)
 
@@ -111,9 +129,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}\t{doc[0] if doc else ''}")
         return 0
 
+    topic = _topic(run, args)
     active = SparkSession.getActiveSession()
     spark = active or build_session(f"layerline-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.source_dir)
+    result = daily.run_daily(spark, args.source_dir, topic).gold if topic else JOBS[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

@@ -43,10 +43,18 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object, false for anything else (NULL text included).
 
     As the only element of an array the text must be valid to its last
-    character; its keys tell an object from other values.
+    character; its keys tell an object from other values. A text that closes the
+    array itself, such as ``{}] x``, hides what follows it, and so has no room for
+    another element.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))
+    open_ended = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & open_ended & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
+def sent_numbers(text: Column, *fields: str) -> Column:
+    """A struct of ``fields``, each the value of a number in the text's one JSON object, else NULL."""
+    return F.from_json(F.when(is_json_object(text), text), ", ".join(f"`{field}` DOUBLE" for field in fields))
 
 
 def encode_json(*cols: Column | str) -> Column:

@@ -28,7 +28,7 @@ def require_keys(keys: Sequence[str]) -> list[str]:
     return keys
 
 
-def _key_set(df: DataFrame, keys: list[str]) -> DataFrame:
+def key_set(df: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct non-NULL key tuples of ``df`` (NULL keys can never match)."""
     not_null = F.lit(True)
     for k in keys:
@@ -55,8 +55,8 @@ def merge_parts(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Mer
     """The three parts of a keyed merge, each a lazy DataFrame."""
     keys = require_keys(keys)
     batch = _aligned(batch, target)
-    target_keys = _key_set(target, keys)
-    batch_keys = _key_set(batch, keys)
+    target_keys = key_set(target, keys)
+    batch_keys = key_set(batch, keys)
     return MergeParts(
         updated=batch.join(target_keys, keys, "left_semi"),
         inserted=batch.join(target_keys, keys, "left_anti"),
@@ -68,7 +68,7 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     """The merged table: every batch row, plus the target rows whose key the batch does not name."""
     keys = require_keys(keys)
     batch = _aligned(batch, target)
-    retained = target.join(_key_set(batch, keys), keys, "left_anti").select(*target.columns)
+    retained = target.join(key_set(batch, keys), keys, "left_anti").select(*target.columns)
     return batch.unionByName(retained)
 
 

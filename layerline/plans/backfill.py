@@ -1,55 +1,41 @@
 """Restoring values that the transaction schema rejects from an older producer's messages.
 
 The older producer sends dates as ``yymmdd`` numbers and partner accounts as
-numbers with a decimal point. The fixed message schema reads both as missing.
-Silver transactions remember the message each row came from, so the values can
-be taken from exactly that message.
+numbers with a decimal point. The fixed message schema reads both as missing. The
+stream that keeps silver transactions current notes them beside each row when it
+parses the message, so restoring them reads no message again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layerline.functions.dates import yymmdd_to_date
-from layerline.functions.json_codec import is_json_object, value_text
-from layerline.plans.silver import transaction_topic
-from layerline.sources.catalog import SILVER_ZONE, Lakehouse
-from layerline.streaming.jobs import stored_latest_transactions, stream_upsert_silver_transactions
+from layerline.plans.silver import SilverLoader
+from layerline.sources.catalog import SILVER_ZONE, Lakehouse, in_partitions
+from layerline.streaming.jobs import REJECTED, stream_upsert_silver_transactions
+from layerline.streaming.merge_sink import BUCKET
 
 
-def _number(text: Column, field: str) -> Column:
-    """The field's value if it is a JSON number, else NULL."""
-    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN", "VOID"), F.try_variant_get(value, "$", "double"))
+def restore_rejected_values(lakehouse: Lakehouse, database: str, table: str) -> int:
+    """Fill missing dates and accounts of a stream-kept table from the values noted beside them.
 
-
-def legacy_values(messages: DataFrame) -> DataFrame:
-    """``partition``, ``offset``, and the date and account that each message sends as numbers.
-
-    A number that is no calendar date, or no whole account number, gives NULL.
+    Only ranges of ids with something to restore are written again. The table
+    stays readable, and as it was if this fails. Returns the number of ranges.
     """
-    text = value_text(F.col("value"))
-    sent = messages.where(is_json_object(text)).select(
-        "partition", "offset", _number(text, "date").alias("date"), _number(text, "account").alias("account"))
-    whole = {c: F.when(F.col(c) == F.floor(c), F.col(c).cast("decimal(10,0)")) for c in ("date", "account")}
-    return sent.select(
-        "partition", "offset", yymmdd_to_date(whole["date"].cast("int")).alias("sent_date"),
-        whole["account"].alias("sent_account")).where("sent_date IS NOT NULL OR sent_account IS NOT NULL")
-
-
-def restore_legacy_values(transactions: DataFrame, messages: DataFrame) -> DataFrame:
-    """``transactions``, which have their message's ``partition`` and ``offset``, with missing values filled in."""
-    filled = transactions.join(legacy_values(messages), ["partition", "offset"], "left")
-    restored = {c: F.coalesce(c, f"sent_{c}").alias(c) for c in ("date", "account")}
-    return filled.select(*[restored.get(c, F.col(c)) for c in transactions.columns if c not in ("partition", "offset")])
+    rows = lakehouse.read(database, table)
+    lost = " OR ".join(f"({c.removeprefix('sent_')} IS NULL AND {c} IS NOT NULL)" for c in REJECTED)
+    touched = {tuple(r) for r in rows.where(lost).select(BUCKET).distinct().collect()}
+    if touched:
+        filled = {c.removeprefix("sent_"): F.coalesce(c.removeprefix("sent_"), c) for c in REJECTED}
+        lakehouse.publish_partitions(rows.where(in_partitions([BUCKET], touched)).withColumns(filled), database, table, [BUCKET])
+    return len(touched)
 
 
 def legacy_transactions_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions with the dates and partner accounts of the older producer restored."""
-    columns = stream_upsert_silver_transactions(spark, source_dir).columns
-    messages = transaction_topic(source_dir).read_batch(spark)
-    latest = stored_latest_transactions(spark, source_dir).select(*columns, "partition", "offset")
-    lake = Lakehouse(spark)
-    lake.publish(restore_legacy_values(latest, messages), SILVER_ZONE, "transactions")
-    return lake.read(SILVER_ZONE, "transactions")
+    current = stream_upsert_silver_transactions(spark, source_dir)
+    if not current.limit(1).count():
+        return current
+    restore_rejected_values(Lakehouse(spark), SILVER_ZONE, "transactions")
+    return SilverLoader(spark).table("transactions")

@@ -55,8 +55,10 @@ def run_daily(spark: SparkSession, source_dir: str, topic: Topic | None = None)
     every dataset in it is loaded with the reader its name asks for, CSV and
     Parquet mixed. Without one, the folder holds the topic and the banking
     datasets as ``<name>.parquet``, and perhaps other tables, which stay unread.
+    Each topic has a landing folder and a checkpoint of its own, so another topic
+    over the same folder starts from its own beginning.
     """
-    sink = landing_transactions_dir(spark, source_dir)
+    sink = landing_transactions_dir(spark, source_dir, topic)
     ingest_transactions(spark, topic or transaction_topic(source_dir), sink)
 
     loader = SilverLoader(spark)

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from layerline.mapping import Mapping, banking_mapping
 from layerline.operators.cleaning import null_markers, preprocess
-from layerline.operators.merge import keyed_upsert, latest_per_key, merge_parts, require_keys
+from layerline.operators.merge import key_set, keyed_upsert, latest_per_key, merge_parts, require_keys
 from layerline.operators.projection import mapped_projection
-from layerline.sources.catalog import SILVER_ZONE, Lakehouse
+from layerline.sources.catalog import LOAD, SILVER_ZONE, Lakehouse, in_partitions
 from layerline.sources.landing import landing_scan, read_landing, read_table
 from layerline.sources.messages import Topic
 from layerline.sources.staging import staged
@@ -185,10 +185,10 @@ class SilverLoader:
         )
 
     def table(self, table: str) -> DataFrame:
-        """A silver table, columns in mapping order (partition columns are stored last)."""
+        """A silver table, with the mapping's columns in their order."""
         df = self.lakehouse.read(self.database, table)
         spec = self.mapping.tables.get(table)
-        if spec is not None and set(spec.target_columns) == set(df.columns):
+        if spec is not None and set(spec.target_columns) <= set(df.columns):
             return df.select(*spec.target_columns)
         return df
 
@@ -198,8 +198,10 @@ class SilverLoader:
         """Merge a landing batch into its silver table by key.
 
         ``keys`` default to the mapping's key columns. With ``latest_by`` the
-        batch is first reduced to its greatest version per key. The merged
-        table is staged, then published; a failure leaves the target as it was.
+        batch is first reduced to its greatest version per key. The merged rows are
+        staged, then published; a failure leaves the target as it was. In a
+        partitioned table only the partitions that the batch's rows go to, or that
+        held their keys, are read whole and written again.
         """
         table = self.mapping.table_for(dataset)
         try:
@@ -210,20 +212,30 @@ class SilverLoader:
                 typed = self._latest(dataset, batch, keys, latest_by)
             typed = staged(typed, "batch")  # it is read for the merge and for each count
             target = self.table(table)
-            partitions = self.lakehouse.partition_columns(self.database, table)
-            path = self.lakehouse.stage(keyed_upsert(target, typed, keys), self.database, table, partitions)
-            written = self.spark.read.parquet(path)
-            rows_after = written.count()
             # The merged table is the batch plus the retained target rows, so
             # two key-level counts give all three parts.
             batch_rows = typed.count()
             updated = merge_parts(target, typed, keys).updated.count()
-            self.lakehouse.point_to(self.database, table, path, written, partitioned=bool(partitions))
+            partitions = self.lakehouse.partition_columns(self.database, table)
+            if partitions and partitions != [LOAD]:
+                self._merge_partitions(table, target, typed, keys, partitions)
+            else:
+                self.lakehouse.publish(keyed_upsert(target, typed, keys), self.database, table)
+            rows_after = self.table(table).count()
             inserted, retained = batch_rows - updated, rows_after - batch_rows
             return MergeResult(table, "loaded", updated, inserted, retained, rows_after, None)
         except Exception as exc:  # the target keeps its current version
             return MergeResult(table, "failed", None, None, None, None, _short_error(exc))
 
+    def _merge_partitions(self, table: str, target: DataFrame, batch: DataFrame, keys: list[str],
+                          partitions: list[str]) -> None:
+        """Merge ``batch`` into the partitions of ``target`` that it changes."""
+        replaced = target.select(*dict.fromkeys([*keys, *partitions])).join(key_set(batch, keys), keys, "left_semi")
+        # A row for each partition, as the catalog has them too.
+        touched = {tuple(r) for r in batch.select(*partitions).union(replaced.select(*partitions)).distinct().collect()}
+        merged = keyed_upsert(target.where(in_partitions(partitions, touched)), batch, keys)
+        self.lakehouse.publish_partitions(merged, self.database, table, partitions, touched)
+
     def _latest(self, dataset: str, batch: DataFrame, keys: list[str], latest_by: list) -> DataFrame:
         spec = self.mapping.spec(dataset)
         source_keys = [spec.column(k).source for k in keys]
@@ -247,10 +259,10 @@ def transaction_topic(source_dir: str) -> Topic:
     return Topic.files(f"{source_dir.rstrip('/')}/{TRANSACTION_TOPIC_FILE}")
 
 
-def landing_transactions_dir(spark: SparkSession, source_dir: str) -> str:
-    """Landing folder that the transaction stream of ``source_dir`` drains into."""
-    lake = Lakehouse(spark)
-    return f"{lake.root}/landing/{source_tag(source_dir)}/transactions"
+def landing_transactions_dir(spark: SparkSession, source_dir: str, topic: Topic | None = None) -> str:
+    """Landing folder that a topic drains into, by default the transaction topic of ``source_dir``."""
+    topic = topic or transaction_topic(source_dir)
+    return f"{Lakehouse(spark).root}/landing/{source_tag(source_dir)}/{topic.tag}/transactions"
 
 
 def drain_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

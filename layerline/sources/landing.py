@@ -3,18 +3,17 @@
 A landing folder holds one entry per dataset: a file or a folder of part files.
 The dataset name is the entry's base name up to its first dot, and the reader
 follows the extension: ``.csv`` is CSV with a header row, ``.parquet`` or no
-extension is Parquet. Listing runs through Spark's file index (paths only, file
-contents are never read), so it scales to object stores and large folders.
+extension is Parquet.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.sources.files import entries_of
+
 LANDING_SCAN_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("format", T.StringType()),
@@ -38,34 +37,14 @@ def reader_format(entry: Column) -> Column:
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One row per dataset entry of ``folder``: ``name``, ``format``, ``path``.
 
-    Entries starting with a dot or underscore are hidden (Spark skips them).
-    An entry with an unknown extension gets a NULL format instead of failing.
+    Entries starting with a dot or underscore are hidden. An entry with an
+    unknown extension gets a NULL format instead of failing. A folder of part
+    files is one entry, whose files are not listed.
     """
-    root = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{root}/*")
-        .select("path")
-    )
-    # The entry is the first path segment below the folder. Listing returns fully
-    # qualified URIs, so the folder's whole path, without its scheme and authority, is cut off.
-    below = "/" + re.sub(r"^[a-zA-Z][\w+.-]*:(//[^/]*)?", "", root).strip("/")
-    rel = F.regexp_extract("path", rf"^(?:[^/:]+:(?://[^/]*)?)?{re.escape(below)}/([^/]+)", 1)
-    entries = (
-        files.select(rel.alias("entry"), F.col("path"))
-        .filter((F.col("entry") != "") & ~F.col("entry").startswith(".") & ~F.col("entry").startswith("_"))
-        .groupBy("entry")
-        .agg(F.min("path").alias("first_file"))
-    )
-    entry_path = F.concat(
-        F.regexp_extract("first_file", rf"^((?:[^/:]+:(?://[^/]*)?)?{re.escape(below)})/", 1), F.lit("/"), F.col("entry")
-    )
-    return entries.select(
-        dataset_name(F.col("entry")).alias("name"),
-        reader_format(F.col("entry")).alias("format"),
-        entry_path.alias("path"),
-    )
+    found = [entry for entry in entries_of(spark, folder) if not entry[0].startswith((".", "_"))]
+    entry = F.col("entry")
+    return spark.createDataFrame(found, "entry string, path string").select(
+        dataset_name(entry).alias("name"), reader_format(entry).alias("format"), "path")
 
 
 def read_landing(spark: SparkSession, path: str, fmt: str | None = None,

@@ -10,11 +10,18 @@ resumes where it stopped and a rerun with no new files reads nothing.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from layerline.session import source_tag
+from layerline.sources.files import exists
+
+GLOB = re.compile(r"[*?\[\]{}]")
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -33,7 +40,8 @@ class Topic:
     ``bootstrap_servers`` selects a broker topic named ``name``; otherwise
     ``folder`` holds the message files. A single Parquet file, or a path with a
     glob in it, is read the same way. Files are only ever added to a file topic:
-    a stream reads each file once. ``options`` pass through to the source, e.g.
+    a stream reads each file once, and ``rewritten_files`` names those that changed
+    after it did. ``options`` pass through to the source, e.g.
     ``maxOffsetsPerTrigger``/``minPartitions`` for a broker or
     ``maxFilesPerTrigger`` for files.
     """
@@ -55,12 +63,21 @@ class Topic:
     def is_broker(self) -> bool:
         return self.bootstrap_servers is not None
 
+    @property
+    def pattern(self) -> str:
+        """The topic's files as a glob. The file stream takes folders and globs but no single file; one for the last letter covers both."""
+        return self.folder if GLOB.search(self.folder) else f"{self.folder[:-1]}[{self.folder[-1]}]"
+
     def _file_reader(self, reader):
         reader = reader.schema(MESSAGE_SCHEMA)
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        # The file stream takes folders and globs but no single file; a glob for the last letter covers all three.
-        return reader.parquet(self.folder if self.folder.endswith("]") else f"{self.folder[:-1]}[{self.folder[-1]}]")
+        return reader.parquet(self.pattern)
+
+    @property
+    def tag(self) -> str:
+        """A short stable tag of this topic, used to keep its progress apart from that of others."""
+        return source_tag(f"{self.bootstrap_servers}/{self.name}" if self.is_broker else f"{self.folder}/{self.name}")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest messages."""
@@ -93,3 +110,26 @@ class Topic:
         if not self.folder:
             raise ValueError("a topic needs bootstrap servers or a folder")
         return self._file_reader(spark.read)
+
+
+def _plain_path(path: Column) -> Column:
+    """A path with a single slash after its scheme; listings and checkpoints differ in that."""
+    return F.regexp_replace(path, r"^(\w[\w+.-]*:)/+", "$1/")
+
+
+def rewritten_files(spark: SparkSession, topic: Topic, checkpoint: str) -> DataFrame:
+    """Files that changed after the stream of ``checkpoint`` had read them: ``path``, ``read_as_of``, ``modified``.
+
+    The stream doesn't read them again, so what they gained is missing from its
+    sink. Put such messages into a new file. A broker's topic has none.
+    """
+    consumed = f"{checkpoint.rstrip('/')}/sources/0"
+    if topic.is_broker or not exists(spark, consumed):
+        return spark.createDataFrame([], "path string, read_as_of timestamp, modified timestamp")
+    # One JSON object a line for each file, after a line with the log's version.
+    read = spark.read.schema("path string, timestamp long").json(consumed).where("path IS NOT NULL").select(
+        _plain_path(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))).alias("file"),
+        F.timestamp_millis("timestamp").alias("read_as_of")).groupBy("file").agg(F.max("read_as_of").alias("read_as_of"))
+    there = spark.read.format("binaryFile").load(topic.pattern).select("path", F.col("modificationTime").alias("modified"))
+    return there.join(read, _plain_path(F.col("path")) == F.col("file")).where("modified > read_as_of").select(
+        "path", "read_as_of", "modified")

@@ -13,21 +13,26 @@ and then stops by itself, so batch steps can follow it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from layerline.functions.dates import yymmdd_to_date
 from layerline.functions.json_codec import (
     TRANSACTION_FIELDS,
     TRANSACTION_SCHEMA,
     decode_json,
     is_json_object,
+    sent_numbers,
     value_text,
 )
-from layerline.sources.messages import Topic
+from layerline.sources.messages import Topic, rewritten_files
+
+log = logging.getLogger(__name__)
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -39,24 +44,42 @@ QUARANTINE_SCHEMA = T.StructType([
 POSITION_COLUMNS = ["partition", "offset", "timestamp"]
 
 
+def rejected_values(text: Column) -> list[Column]:
+    """``sent_date`` and ``sent_account``: what an older producer sends as numbers that the schema rejects.
+
+    It writes dates as ``yymmdd`` and partner accounts with a decimal point. A
+    number that is no calendar date, or no whole account number that fits, gives
+    NULL.
+    """
+    sent = sent_numbers(text, "date", "account")
+    date, account = sent["date"], sent["account"]
+    return [
+        yymmdd_to_date(F.when((date % 1 == 0) & date.between(0, 999_999), date.cast("int"))).alias("sent_date"),
+        F.when(account % 1 == 0, account.try_cast("decimal(10,0)")).alias("sent_account"),
+    ]
+
+
 def parse_transactions(messages: DataFrame, keep_position: bool = False,
-                       corrupt_column: str | None = None) -> DataFrame:
+                       corrupt_column: str | None = None, keep_rejected: bool = False) -> DataFrame:
     """The ten transaction fields of each message; bad messages give a row of NULLs.
 
     With ``keep_position`` the message's ``partition``, ``offset`` and broker
     ``timestamp`` are kept after the fields. With ``corrupt_column`` a column of
     that name holds the message text when it is not one JSON object (NULL
-    otherwise), so bad input stays visible next to its empty row.
+    otherwise), so bad input stays visible next to its empty row. With
+    ``keep_rejected`` the columns of ``rejected_values`` follow, where the field
+    itself is missing.
     """
     text = value_text(F.col("value"))
     extra = [F.col(c) for c in POSITION_COLUMNS] if keep_position else []
     if corrupt_column:
         extra.append(F.when(~is_json_object(text), text).alias(corrupt_column))
     parsed = decode_json(text).alias("_m")
-    kept = [c for c in POSITION_COLUMNS if keep_position] + ([corrupt_column] if corrupt_column else [])
-    return messages.select(parsed, *extra).select(
-        *[F.col(f"_m.{f}").alias(f) for f in TRANSACTION_FIELDS], *[F.col(c) for c in kept]
-    )
+    kept = [F.col(c) for c in POSITION_COLUMNS if keep_position] + ([F.col(corrupt_column)] if corrupt_column else [])
+    if keep_rejected:
+        extra += rejected_values(text)
+        kept += [F.when(F.col(f"_m.{f}").isNull(), F.col(f"sent_{f}")).alias(f"sent_{f}") for f in ("date", "account")]
+    return messages.select(parsed, *extra).select(*[F.col(f"_m.{f}").alias(f) for f in TRANSACTION_FIELDS], *kept)
 
 
 def quarantined(messages: DataFrame) -> DataFrame:
@@ -72,6 +95,7 @@ class StreamRun:
     sink: str
     checkpoint: str
     batches: int
+    rewritten: list[str]  # files that changed after they had been read, and so miss in the sink
 
 
 def drain(query: StreamingQuery) -> int:
@@ -107,15 +131,19 @@ def ingest_transactions(spark: SparkSession, topic: Topic, sink: str, checkpoint
     """Drain ``topic`` into the Parquet folder ``sink``; optionally set bad messages aside.
 
     The quarantine runs as its own query with its own checkpoint, so each sink is
-    exactly-once on its own.
+    exactly-once on its own. Files of the topic that changed after an earlier run
+    had read them are named in the result and in a warning.
     """
     checkpoint = checkpoint or checkpoint_beside(sink)
     messages = topic.read_stream(spark)
+    rewritten = [r["path"] for r in rewritten_files(spark, topic, checkpoint).select("path").collect()]
+    if rewritten:
+        log.warning("changed after they had been read, and not read again: %s", ", ".join(rewritten))
     batches = drain(_start_file_sink(parse_transactions(messages), sink, checkpoint))
     if quarantine:
         q_ck = checkpoint_beside(quarantine)
         drain(_start_file_sink(quarantined(topic.read_stream(spark)), quarantine, q_ck))
-    return StreamRun(sink=sink, checkpoint=checkpoint, batches=batches)
+    return StreamRun(sink=sink, checkpoint=checkpoint, batches=batches, rewritten=rewritten)
 
 
 def read_landed_transactions(spark: SparkSession, sink: str) -> DataFrame:

@@ -46,6 +46,7 @@ from layerline.streaming.publish import content_tag, encode_transactions, head_r
 
 STREAM_ZONE = "stream_zone"
 POSITION = ["timestamp", "partition", "offset"]
+REJECTED = ["sent_date", "sent_account"]
 # Transaction ids per partition of the stream-maintained transaction tables.
 TRANS_ID_RANGE = 1_000_000
 # Hash buckets of the per-account latest-balance table.
@@ -70,18 +71,25 @@ LATEST_BALANCE_SCHEMA = T.StructType([
 CHECKPOINT_PROPERTY = "layerline.checkpoint"
 
 
-def _checkpoint_of(spark: SparkSession, database: str, table: str) -> str:
-    """The checkpoint that feeds ``database.table``, or a fresh one if the table doesn't exist yet.
-
-    Table and checkpoint go together: a later run resumes where the last one
-    stopped, and a table that the catalog has lost is built anew from the
-    topic's start.
-    """
-    run = uuid.uuid4().hex
+def _feeding_run(spark: SparkSession, database: str, table: str) -> str | None:
+    """The id of the checkpoint that ``database.table`` belongs to, if a stream keeps it."""
     if Lakehouse(spark).exists(database, table):
         for row in spark.sql(f"SHOW TBLPROPERTIES {Lakehouse.qualified(database, table)}").collect():
             if row["key"] == CHECKPOINT_PROPERTY:
-                run = row["value"]
+                return row["value"]
+    return None
+
+
+def _checkpoint_of(spark: SparkSession, database: str, table: str, source: str = "") -> str:
+    """The checkpoint that feeds ``database.table`` from ``source``, or a fresh one if there is none yet.
+
+    Table and checkpoint go together: a later run resumes where the last one
+    stopped, and a table that the catalog has lost, or that something else has
+    written since, is built anew from the topic's start.
+    """
+    run = _feeding_run(spark, database, table)
+    if run is None or not run.startswith(source):
+        run = source + uuid.uuid4().hex
     return f"{Lakehouse(spark).root}/checkpoints/{run}"
 
 
@@ -94,11 +102,13 @@ def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.Str
 
 
 def _drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, output_mode: str = "append") -> int:
+    run = checkpoint.rsplit("/", 1)[1]
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        known = sink.lakehouse.exists(sink.database, sink.table)
+        known = sink.lakehouse.exists(sink.database, sink.table) and not sink.start_anew
         sink(batch, batch_id)
-        if not known and sink.lakehouse.exists(sink.database, sink.table):
-            name, run = Lakehouse.qualified(sink.database, sink.table), checkpoint.rsplit("/", 1)[1]
+        if not known and not sink.start_anew and sink.lakehouse.exists(sink.database, sink.table):
+            name = Lakehouse.qualified(sink.database, sink.table)
             batch.sparkSession.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{CHECKPOINT_PROPERTY}' = '{run}')")
 
     query = (
@@ -112,9 +122,9 @@ def _drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, out
 
 
 def silver_typed_transactions(parsed: DataFrame) -> DataFrame:
-    """Parsed messages typed as silver transactions, the message position kept after the fields."""
+    """Parsed messages typed as silver transactions, followed by the message's position and its rejected values."""
     spec = banking_mapping().tables["transactions"]
-    return mapped_projection(preprocess("transactions", parsed), spec, keep=POSITION)
+    return mapped_projection(preprocess("transactions", parsed), spec, keep=[*POSITION, *REJECTED])
 
 
 # ---------------------------------------------------------------------------
@@ -149,13 +159,22 @@ def dedup_transactions(spark: SparkSession, topic: Topic, database: str, table:
 
 def latest_transactions(spark: SparkSession, topic: Topic, database: str, table: str,
                         checkpoint: str) -> DataFrame:
-    """Keep one silver-typed row per transaction id in ``database.table``; the latest message version wins."""
+    """Keep one silver-typed row per transaction id in ``database.table``; the latest message version wins.
+
+    Returns the rows as the message schema reads them. A table that another
+    checkpoint or load has written is replaced by the first rows.
+    """
+    anew = _feeding_run(spark, database, table) != checkpoint.rsplit("/", 1)[1]
     sink = KeyedMergeSink(Lakehouse(spark), database, table, ["trans_id"], POSITION, keep="latest",
-                          bucket=range_bucket("trans_id", TRANS_ID_RANGE))
-    parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
+                          bucket=range_bucket("trans_id", TRANS_ID_RANGE), start_anew=anew)
+    parsed = parse_transactions(topic.read_stream(spark), keep_position=True, keep_rejected=True)
     typed = silver_typed_transactions(parsed).where(F.col("trans_id").isNotNull())
     _drain_foreach(typed, sink, checkpoint)
-    return _read_or_empty(spark, database, table, banking_mapping().tables["transactions"].schema)
+    schema = banking_mapping().tables["transactions"].schema
+    if sink.start_anew:  # nothing has arrived yet
+        return spark.createDataFrame([], schema)
+    as_read = {c: F.when(F.col(f"sent_{c}").isNull(), F.col(c)).alias(c) for c in ("date", "account")}
+    return Lakehouse(spark).read(database, table).select(*[as_read.get(c, F.col(c)) for c in schema.fieldNames()])
 
 
 def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -171,25 +190,17 @@ def stream_dedup_transactions_bounded(spark: SparkSession, source_dir: str) -> D
     return dedup_within_horizon(spark, transaction_topic(source_dir), folder)
 
 
-def stored_latest_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows behind the silver upsert of ``source_dir``, with the position of each row's message."""
-    return Lakehouse(spark).read(STREAM_ZONE, f"transactions_latest_{source_tag(source_dir)}")
-
-
 def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver transactions kept current by merging each micro-batch on trans_id (latest message wins).
 
-    The merge keeps its rows, with their message positions, in a table of its
-    own, and each run then publishes them as ``silver_zone.transactions``. So
-    that table always has the silver columns, stays readable throughout, and can
-    be refreshed by other loads as well.
+    ``silver_zone.transactions`` itself is merged into, and only in the ranges of
+    ids that a micro-batch has. Beside the silver columns it holds what the merge
+    compares, and the values that the message schema rejects. The result shows the
+    rows as that schema reads them, also after a backfill has restored values in
+    the table. Another load may refresh the table; the next run then builds it anew.
     """
-    table = f"transactions_latest_{source_tag(source_dir)}"
-    latest = latest_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table,
-                                 _checkpoint_of(spark, STREAM_ZONE, table))
-    lake = Lakehouse(spark)
-    lake.publish(latest, SILVER_ZONE, "transactions")
-    return lake.read(SILVER_ZONE, "transactions")
+    return latest_transactions(spark, transaction_topic(source_dir), SILVER_ZONE, "transactions",
+                               _checkpoint_of(spark, SILVER_ZONE, "transactions", f"{source_tag(source_dir)}-"))
 
 
 def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str, checkpoint: str) -> DataFrame:

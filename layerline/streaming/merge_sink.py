@@ -41,7 +41,9 @@ def range_bucket(key: str, width: int) -> Column:
 
 class KeyedMergeSink:
     def __init__(self, lakehouse: Lakehouse, database: str, table: str, keys: Sequence[str],
-                 order: Sequence[str] = (), keep: str = "latest", bucket: Column | None = None):
+                 order: Sequence[str] = (), keep: str = "latest", bucket: Column | None = None,
+                 start_anew: bool = False):
+        """With ``start_anew`` the first rows replace a table that is there already, whoever wrote it."""
         if keep not in ("latest", "earliest", "replace"):
             raise ValueError(f"unknown merge rule {keep!r}")
         if keep != "replace" and not order:
@@ -53,6 +55,7 @@ class KeyedMergeSink:
         self.order = list(order)
         self.keep = keep
         self.bucket = bucket
+        self.start_anew = start_anew
 
     def reset(self) -> None:
         """Start from an empty table (the next batch creates it)."""
@@ -72,16 +75,17 @@ class KeyedMergeSink:
         incoming = batch if self.keep == "replace" else self._reduce(batch)
         lake = self.lakehouse
         lake.ensure_database(self.database)
-        exists = lake.exists(self.database, self.table)
+        exists = lake.exists(self.database, self.table) and not self.start_anew
         if self.bucket is None:
             merged = self._merge(lake.read(self.database, self.table), incoming) if exists else incoming
             lake.publish(merged, self.database, self.table)
+            self.start_anew = False
             return
         incoming = incoming.withColumn(BUCKET, self.bucket).persist()
         try:
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             merged = incoming
             if exists:
+                touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
                 current = lake.read(self.database, self.table)
                 if BUCKET not in current.columns:
                     raise ValueError(
@@ -90,6 +94,7 @@ class KeyedMergeSink:
                     )
                 current = current.where(F.col(BUCKET).isin(touched))
                 merged = self._merge(current, incoming)
-            lake.publish_partitions(merged, self.database, self.table, BUCKET, touched)
+            lake.publish_partitions(merged, self.database, self.table, [BUCKET], replace=self.start_anew)
+            self.start_anew = False
         finally:
             incoming.unpersist()

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from layerline.functions.conform import nan_to_null
 from layerline.functions.dates import date_to_iso, yymmdd_to_date
 from layerline.functions.json_codec import encode_json
+from layerline.session import warehouse_dir
+from layerline.sources.files import exists
 from layerline.sources.messages import MESSAGE_SCHEMA, Topic
 
 # First rows taken for a trial publish.
@@ -77,23 +78,21 @@ def publish(spark: SparkSession, encoded: DataFrame, topic: Topic, batch_name: s
     Returns False when that batch was already published, so a rerun over the
     same input sends nothing new. A broker topic receives unkeyed messages
     through Spark's Kafka sink; a file topic receives Parquet files in the
-    broker's record layout.
+    broker's record layout. What was published is noted once it is sent, beside a
+    file topic or, for a broker, in the warehouse. A run that fails half-way notes
+    nothing: its messages are sent again, as Spark's sink for brokers does too.
     """
+    noted = f"{warehouse_dir(spark)}/published/{topic.tag}" if topic.is_broker else f"{topic.folder}_published"
+    marker = f"{noted}/{batch_name}"
+    if exists(spark, f"{marker}/_SUCCESS"):
+        return False
     if topic.is_broker:
         (encoded.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("topic", topic.name).save())
-        return True
-    marker = f"{topic.folder.rstrip('/')}_published/{batch_name}"
-    try:
-        spark.read.parquet(marker)
-        return False
-    except AnalysisException:
-        pass
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    messages = as_messages(encoded, topic.name, n)
-    messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(
-        topic.folder
-    )
+    else:
+        messages = as_messages(encoded, topic.name, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(
+            topic.folder)
     spark.range(1).withColumn("published_at", F.current_timestamp()).write.mode("overwrite").parquet(marker)
     return True

@@ -102,6 +102,8 @@ def test_a_changed_file_is_published_and_landed(spark, sf001, tmp_path):
     ('{"trans_id": 1, "trans_id": 1}', True), ('{"trans_id": 1}{"trans_id": 2}', False), ('{"trans_id": 1}}', False),
     ('{"trans_id": 1} x', False), ('{"trans_id": 1} x}', False), ('{"trans_id": 1, "a": {"b": 2}', False),
     ('{"trans_id": 1, "a": "}', False), ('[{"trans_id": 1}]', False), ("1", False), ("", False), (None, False),
+    ('{"trans_id": 1}] x', False), ('{"trans_id": 1}],[{"trans_id": 2}', False), ('{"trans_id": 1}]', False),
+    ('{"trans_id": 1},', False), ('{"trans_id": 1, "a": "] x"}', True),
 ])
 def test_one_json_object_or_nothing(spark, text, whole):
     row = spark.createDataFrame([(text,)], "text string").select(

@@ -23,6 +23,8 @@ from layerline.plans import (
     daily,
     gold,
     households,
+    interest_base,
+    loan_feed,
     loan_history,
     loan_model,
     marts,
@@ -33,6 +35,7 @@ from layerline.plans import (
 )
 from layerline.session import build_session
 from layerline.sources.messages import Topic
+from layerline.streaming import alerts, drift
 from layerline.streaming import jobs as stream
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -80,7 +83,9 @@ JOBS: dict[str, Job] = {
     "mapping_validation": quality.mapping_validation,
     "landing_scan": quality.landing_scan_job,
     "account_statements": statements.account_statements_job,
+    "account_average_balance": interest_base.account_average_balance_job,
     "loan_status_history": loan_history.loan_status_history_job,
+    "loan_change_feed": loan_feed.loan_change_feed,
     "stream_ingest_transactions": stream.stream_ingest_transactions,
     "stream_corrupt_quarantine": stream.stream_corrupt_quarantine,
     "stream_dedup_transactions": stream.stream_dedup_transactions,
@@ -89,6 +94,8 @@ JOBS: dict[str, Job] = {
     "stream_upsert_silver_transactions": stream.stream_upsert_silver_transactions,
     "stream_hourly_volume": stream.stream_hourly_volume,
     "stream_account_latest_balance": stream.stream_account_latest_balance,
+    "stream_overdraft_alerts": alerts.stream_overdraft_alerts,
+    "stream_schema_drift": drift.stream_schema_drift,
     "publish_transactions": stream.publish_transactions,
     "head_transactions": stream.head_transactions,
     "transactions_file_to_landing": stream.transactions_file_to_landing,

@@ -20,7 +20,7 @@ from layerline.sources.landing import read_table
 LOAN_VERSION_ORDER = ["reported_at", "status", "amount", "duration", "payments", "date", "account_id"]
 
 
-def _load_target(loader: SilverLoader, spark: SparkSession, source_dir: str, dataset: str) -> None:
+def load_target(loader: SilverLoader, spark: SparkSession, source_dir: str, dataset: str) -> None:
     result = loader.refresh(dataset, read_table(spark, source_dir, dataset))
     if result.status != "loaded":
         raise RuntimeError(f"could not load merge target {result.table}: {result.error}")
@@ -29,7 +29,7 @@ def _load_target(loader: SilverLoader, spark: SparkSession, source_dir: str, dat
 def _merged(spark: SparkSession, source_dir: str, target: str, batch: str, keys: list[str] | None = None,
             latest_by: list | None = None) -> tuple[SilverLoader, MergeResult]:
     loader = SilverLoader(spark)
-    _load_target(loader, spark, source_dir, target)
+    load_target(loader, spark, source_dir, target)
     result = loader.upsert(batch, read_table(spark, source_dir, batch), keys=keys, latest_by=latest_by)
     if result.status != "loaded":
         raise RuntimeError(f"merge into {result.table} failed: {result.error}")
@@ -87,7 +87,7 @@ def silver_upsert_all(spark: SparkSession, source_dir: str) -> DataFrame:
     results = []
     for target, batch in (("accounts", "account_updates"), ("loans", "loan_updates")):
         try:
-            _load_target(loader, spark, source_dir, target)
+            load_target(loader, spark, source_dir, target)
             results.append(loader.upsert(batch, read_table(spark, source_dir, batch)))
         except Exception as exc:  # one table failing does not stop the other
             table = loader.mapping.table_for(target)

@@ -80,7 +80,7 @@ def _feeding_run(spark: SparkSession, database: str, table: str) -> str | None:
     return None
 
 
-def _checkpoint_of(spark: SparkSession, database: str, table: str, source: str = "") -> str:
+def checkpoint_of(spark: SparkSession, database: str, table: str, source: str = "") -> str:
     """The checkpoint that feeds ``database.table`` from ``source``, or a fresh one if there is none yet.
 
     Table and checkpoint go together: a later run resumes where the last one
@@ -93,7 +93,7 @@ def _checkpoint_of(spark: SparkSession, database: str, table: str, source: str =
     return f"{Lakehouse(spark).root}/checkpoints/{run}"
 
 
-def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> DataFrame:
     """The sink table, or no rows of ``schema`` when no micro-batch ever created it (empty topic)."""
     lake = Lakehouse(spark)
     if lake.exists(database, table):
@@ -101,7 +101,7 @@ def _read_or_empty(spark: SparkSession, database: str, table: str, schema: T.Str
     return spark.createDataFrame([], schema)
 
 
-def _drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, output_mode: str = "append") -> int:
+def drain_foreach(stream: DataFrame, sink: KeyedMergeSink, checkpoint: str, output_mode: str = "append") -> int:
     run = checkpoint.rsplit("/", 1)[1]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -153,8 +153,8 @@ def dedup_transactions(spark: SparkSession, topic: Topic, database: str, table:
     sink = KeyedMergeSink(Lakehouse(spark), database, table, ["trans_id"], POSITION, keep="earliest",
                           bucket=range_bucket("trans_id", TRANS_ID_RANGE))
     parsed = parse_transactions(topic.read_stream(spark), keep_position=True)
-    _drain_foreach(parsed.where(F.col("trans_id").isNotNull()), sink, checkpoint)
-    return _read_or_empty(spark, database, table, TRANSACTION_SCHEMA)
+    drain_foreach(parsed.where(F.col("trans_id").isNotNull()), sink, checkpoint)
+    return read_or_empty(spark, database, table, TRANSACTION_SCHEMA)
 
 
 def latest_transactions(spark: SparkSession, topic: Topic, database: str, table: str,
@@ -169,7 +169,7 @@ def latest_transactions(spark: SparkSession, topic: Topic, database: str, table:
                           bucket=range_bucket("trans_id", TRANS_ID_RANGE), start_anew=anew)
     parsed = parse_transactions(topic.read_stream(spark), keep_position=True, keep_rejected=True)
     typed = silver_typed_transactions(parsed).where(F.col("trans_id").isNotNull())
-    _drain_foreach(typed, sink, checkpoint)
+    drain_foreach(typed, sink, checkpoint)
     schema = banking_mapping().tables["transactions"].schema
     if sink.start_anew:  # nothing has arrived yet
         return spark.createDataFrame([], schema)
@@ -181,7 +181,7 @@ def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame
     """One row per transaction id; of differing messages the earliest (timestamp, partition, offset) wins."""
     table = f"transactions_dedup_{source_tag(source_dir)}"
     return dedup_transactions(spark, transaction_topic(source_dir), STREAM_ZONE, table,
-                              _checkpoint_of(spark, STREAM_ZONE, table))
+                              checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def stream_dedup_transactions_bounded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,7 +200,7 @@ def stream_upsert_silver_transactions(spark: SparkSession, source_dir: str) -> D
     the table. Another load may refresh the table; the next run then builds it anew.
     """
     return latest_transactions(spark, transaction_topic(source_dir), SILVER_ZONE, "transactions",
-                               _checkpoint_of(spark, SILVER_ZONE, "transactions", f"{source_tag(source_dir)}-"))
+                               checkpoint_of(spark, SILVER_ZONE, "transactions", f"{source_tag(source_dir)}-"))
 
 
 def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str, checkpoint: str) -> DataFrame:
@@ -223,8 +223,8 @@ def hourly_volume(spark: SparkSession, topic: Topic, database: str, table: str,
     )
     day = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(86400)).cast("long")
     sink = KeyedMergeSink(Lakehouse(spark), database, table, ["window_start"], keep="replace", bucket=day)
-    _drain_foreach(hourly, sink, checkpoint, output_mode="update")
-    return _read_or_empty(spark, database, table, HOURLY_VOLUME_SCHEMA)
+    drain_foreach(hourly, sink, checkpoint, output_mode="update")
+    return read_or_empty(spark, database, table, HOURLY_VOLUME_SCHEMA)
 
 
 def account_latest_balance(spark: SparkSession, topic: Topic, database: str, table: str,
@@ -243,22 +243,22 @@ def account_latest_balance(spark: SparkSession, topic: Topic, database: str, tab
     # Hash buckets of accounts: a micro-batch rewrites only the buckets whose accounts changed.
     bucket = F.pmod(F.xxhash64("account_id"), F.lit(ACCOUNT_BUCKETS))
     sink = KeyedMergeSink(Lakehouse(spark), database, table, ["account_id"], keep="replace", bucket=bucket)
-    _drain_foreach(latest, sink, checkpoint, output_mode="update")
-    return _read_or_empty(spark, database, table, LATEST_BALANCE_SCHEMA)
+    drain_foreach(latest, sink, checkpoint, output_mode="update")
+    return read_or_empty(spark, database, table, LATEST_BALANCE_SCHEMA)
 
 
 def stream_hourly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages, parsed messages and amount sum per broker-time UTC hour."""
     table = f"hourly_volume_{source_tag(source_dir)}"
     return hourly_volume(spark, transaction_topic(source_dir), STREAM_ZONE, table,
-                         _checkpoint_of(spark, STREAM_ZONE, table))
+                         checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def stream_account_latest_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account: date, trans_id and balance of its newest message (greatest date, then trans_id)."""
     table = f"account_latest_balance_{source_tag(source_dir)}"
     return account_latest_balance(spark, transaction_topic(source_dir), STREAM_ZONE, table,
-                                  _checkpoint_of(spark, STREAM_ZONE, table))
+                                  checkpoint_of(spark, STREAM_ZONE, table))
 
 
 def publish_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def content_tag(encoded: DataFrame) -> str:
 
 
 def publish(spark: SparkSession, encoded: DataFrame, topic: Topic, batch_name: str,
-            partitions: int | None = None) -> bool:
+            partitions: int | None = None, order_by: str = "trans_id") -> bool:
     """Send ``encoded`` (``value`` column) to ``topic`` once per ``batch_name``.
 
     Returns False when that batch was already published, so a rerun over the
@@ -91,7 +91,11 @@ def publish(spark: SparkSession, encoded: DataFrame, topic: Topic, batch_name: s
          .write.format("kafka").option("kafka.bootstrap.servers", topic.bootstrap_servers)
          .option("topic", topic.name).save())
     else:
-        messages = as_messages(encoded, topic.name, partitions or int(spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        messages = as_messages(encoded, topic.name, partitions, order_by)
+        if exists(spark, topic.folder):  # offsets go on after those of earlier batches
+            last = topic.read_batch(spark).agg(F.max("offset")).first()[0]
+            messages = messages.withColumn("offset", F.col("offset") + F.lit(0 if last is None else last + 1))
         messages.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(
             topic.folder)
     spark.range(1).withColumn("published_at", F.current_timestamp()).write.mode("overwrite").parquet(marker)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from layerline.sources.catalog import Lakehouse
 from layerline.sources.landing import landing_scan, read_table
 from layerline.sources.messages import Topic
 from layerline.streaming import jobs
+from layerline.streaming.ingest import ingest_transactions
 from tests.support import assert_same_rows
 
 
@@ -166,3 +169,21 @@ def test_models_read_parsed_transactions(spark, sf001):
     plan = analytics.account_daily_closing_balance(SilverFrames(spark, sf001).table("transactions"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "from_json" not in text and "k_symbol" not in text
+
+
+def test_any_glob_names_a_topic(spark, sf001, folder_topic):
+    rows = read_table(spark, sf001, "trans_messages").count()
+    for path in ("trans_messages.parquet/*", "trans_*", "trans_messages.parque[t]", "{trans_messages,other}.parquet", "trans_messages.parquet/"):
+        assert Topic.files(f"{folder_topic}/{path}").read_batch(spark).count() == rows, path
+
+
+def test_files_that_changed_after_they_were_read_are_reported(spark, folder_topic, tmp_path, caplog):
+    source = str(tmp_path / "some topic+more")
+    shutil.copytree(f"{folder_topic}/trans_messages.parquet", source)
+    topic, sink = Topic.files(f"{source}/*"), str(tmp_path / "landing" / "transactions")
+    assert [ingest_transactions(spark, topic, sink).rewritten for _ in range(2)] == [[], []]
+    changed = sorted(path for path in os.listdir(source) if path.endswith(".parquet"))[0]
+    later = time.time() + 60
+    os.utime(f"{source}/{changed}", (later, later))
+    assert [path.rsplit("/", 1)[1] for path in ingest_transactions(spark, topic, sink).rewritten] == [changed]
+    assert changed in caplog.text

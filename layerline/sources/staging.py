@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from layerline.session import checkpoint_dir
+from layerline.sources.files import remove_folder
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
@@ -24,3 +25,29 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Staged tables of one computation that can be dropped before it ends, to keep its disk use low."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``staged``; the table can be dropped again."""
+        path = shared_path(self.spark, name)
+        df.write.parquet(path)
+        rows = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(rows)] = rows, path
+        return rows
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Remove tables that this object staged and nothing reads any more."""
+        for table in tables:
+            remove_folder(self.spark, self._paths.pop(id(table))[1])
+        self.release()
+
+    def release(self) -> None:
+        """Have Spark delete the shuffle files of finished jobs, which it does when the driver collects garbage."""
+        self.spark._jvm.System.gc()

@@ -1,14 +1,14 @@
-"""Removing passages that several documents share, wherever they begin and end.
-
-Texts are cut into spans of a few words. A span starts with each sentence, and
-inside sentences where a pair of words has the least hash among its neighbours, so
-that a passage falls into the same spans in every text, also when it was taken
-from the middle of a sentence. Runs are the fewest spans that hold ``RUN_WORDS``
-words, counted from every span on and back from every span. They are compared by
-hash over the whole corpus. The first place of a run, by document id and place,
-stays; words that a later place of any run covers are removed. A passage that was
-copied into many documents so remains in one of them, however its surroundings
-differ. Up to a span of it may stay at either end, if that lies inside a sentence.
+"""Removing passages that several documents share: runs of consecutive sentences that occur earlier in the corpus.
+
+Runs of several consecutive sentences are hashed: the fewest that hold ``RUN_WORDS``
+words, from each sentence on and back from each. Runs are compared over the whole corpus. The
+first place of a run, by document id and place, stays; sentences that a later place
+of any run covers are removed. A passage that was copied into many documents so
+remains in one of them, and one that a text repeats itself remains once.
+
+Passages are often cut in mid-sentence, and some texts hardly have a full stop. A
+long sentence therefore counts as several, which start where a pair of words has the
+least hash among its neighbours. Such places lie at the same words in every text.
 
 Only hashes and places are shuffled to find the runs; a run that very many
 documents share is first reduced to its first place, and then joined back as a
@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from layerline.sources.landing import read_table
-from layerline.sources.staging import staged
+from layerline.sources.staging import Scratch, staged
 
+RUN_SENTENCES = 2
 RUN_WORDS = 20
-# Spans inside a sentence start more than this many words apart, and from its ends.
+# A sentence of more words counts as several, which start more than NEAR words apart and from its ends.
+LONG_WORDS = 8
 NEAR = 3
 
 # A sentence ends with closing marks or a line break, and includes the white space behind them.
@@ -60,22 +62,24 @@ class WordHashes(dict):
         return value
 
 
-def span_starts(words: np.ndarray, sentences: np.ndarray) -> np.ndarray:
-    """Places of the words that start a span, and the end; ``sentences`` are those that start a sentence."""
+def sentence_starts(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Places of the words that start a sentence or a part of a long one, and the end; ``lengths`` are those of the sentences."""
     pairs = np.full(len(words) + 1 + 2 * NEAR, np.iinfo(np.uint64).max, dtype=np.uint64)
     own = pairs[NEAR:NEAR + len(words) + 1]
     own[1:-1] = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) | np.uint64(1)
-    own[sentences] = own[0] = own[-1] = 0
+    own[np.cumsum(lengths)] = own[0] = own[-1] = 0
     least = own.copy()
     for shift in range(2 * NEAR + 1):
         np.minimum(least, pairs[shift:shift + len(own)], out=least)
-    return np.flatnonzero(own == least)
+    long = np.append(np.repeat(lengths > LONG_WORDS, lengths), False)
+    return np.flatnonzero((own == least) & (long | (own == 0)))
 
 
 def find_runs(starts: np.ndarray, run_words: int) -> np.ndarray:
-    """First words and ends of the shortest runs of spans with ``run_words`` words, from each span on and back."""
-    ends = np.searchsorted(starts, starts + run_words)
-    firsts = np.searchsorted(starts, starts - run_words, side="right") - 1
+    """First words and ends of the runs: the fewest sentences, several at least, with ``run_words`` words, from each on and back."""
+    places = np.arange(len(starts))
+    ends = np.maximum(np.searchsorted(starts, starts + run_words), places + RUN_SENTENCES)
+    firsts = np.minimum(np.searchsorted(starts, starts - run_words, side="right") - 1, places - RUN_SENTENCES)
     on, back = ends < len(starts), firsts >= 0
     # Both places in one number sort much faster than pairs.
     runs = np.unique(np.concatenate([starts[on] << 32 | starts[ends[on]], starts[firsts[back]] << 32 | starts[back]]))
@@ -93,7 +97,7 @@ def _run_finder(run_words: int):
                 if lengths.sum() < run_words:
                     continue
                 words = np.fromiter(map(known.__getitem__, chain.from_iterable(sentences)), np.uint64, lengths.sum())
-                found = find_runs(span_starts(words, np.cumsum(lengths)), run_words)
+                found = find_runs(sentence_starts(words, lengths), run_words)
                 hashed = words.tobytes()
                 digests += [xxhash.xxh3_128_digest(hashed[8 * first:8 * end]) for first, end in found.tolist()]
                 places.append(found)
@@ -107,20 +111,30 @@ def _run_finder(run_words: int):
 
 
 def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans``, its runs of words (``first``, ``end``, hash ``high``) that occur earlier in the corpus."""
+    """``doc_id`` and ``spans``, its runs that occur earlier in the corpus.
+
+    A span has the places of its first word and end, the run's hash ``high``, and
+    ``kept``: where the same text's first such run ends, which stays whole even if
+    this one begins inside it.
+    """
+    scratch = Scratch(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    runs = staged(texts.mapInPandas(_run_finder(run_words), RUNS), "runs")
+    runs = scratch.stage(texts.mapInPandas(_run_finder(run_words), RUNS), "runs")
     earliest = runs.groupBy("high", "low").agg(
-        F.min(F.struct("doc_id", "first")).alias("earliest"), F.count(F.lit(1)).alias("places"))
-    earliest = staged(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
-    later = runs.join(earliest, ["high", "low"]).where(F.struct("doc_id", "first") != F.col("earliest"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end", "high")).alias("spans"))
+        F.min(F.struct("doc_id", "first", "end")).alias("earliest"), F.count(F.lit(1)).alias("places"))
+    earliest = scratch.stage(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
+    later = runs.join(earliest, ["high", "low"]).where(
+        (F.col("doc_id") != F.col("earliest.doc_id")) | (F.col("first") != F.col("earliest.first")))
+    kept = F.when(F.col("doc_id") == F.col("earliest.doc_id"), F.col("earliest.end")).otherwise(0).alias("kept")
+    spans = staged(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end", "high", kept)).alias("spans")), "spans")
+    scratch.drop(runs, earliest)
+    return spans
 
 
 def _own_spans(text: str, spans: Iterable[dict], known: WordHashes) -> list[tuple[int, int]]:
     """Those of ``spans`` whose words ``text`` has; the others come from another text of the same id."""
     words = np.array([known[word] for word in _WORD.findall(text)], dtype=np.uint64).tobytes()
-    return [(span["first"], span["end"]) for span in spans if span["high"] == int.from_bytes(
+    return [(max(span["first"], span["kept"]), span["end"]) for span in spans if span["high"] == int.from_bytes(
         xxhash.xxh3_128_digest(words[8 * span["first"]:8 * span["end"]])[:8], "little", signed=True)]
 
 
@@ -161,7 +175,7 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
 def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cut, and ``n_sentences`` and ``n_removed``, which replace such columns.
 
-    ``n_removed`` counts the sentences that lost words.
+    ``n_removed`` counts the sentences that were removed, in part if they are long.
     Case, punctuation and white space don't tell runs apart. Null and empty
     texts have no sentences and stay as they are. Where texts of one id differ,
     each loses only what it repeats itself; what they have at the same place

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from layerline.sources.landing import read_table
-from layerline.sources.staging import staged
+from layerline.sources.staging import Scratch
 
 LENGTH = 400
 GRAM = 128
@@ -200,20 +200,31 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
+def _repeated_anchors(scratch: Scratch, long_texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """The anchors whose gram occurs more than once in the corpus; no other can lie in a repeat."""
+    anchors = scratch.stage(long_texts.mapInPandas(_anchor_rows(length, gram), ANCHORS), "anchors")
+    repeated = scratch.stage(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("gram"), "grams")
+    kept = scratch.stage(anchors.join(repeated, "gram").select(*anchors.columns), "repeated-anchors")
+    scratch.drop(anchors, repeated)
+    return kept
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``doc_id``, ``text_key`` and ``spans`` (``start``, ``end``) of bytes inside repeated strings."""
+    scratch = Scratch(texts.sparkSession)
     long_texts = texts.where((F.octet_length("text") >= length) & F.col("doc_id").isNotNull())
-    anchors = staged(long_texts.mapInPandas(_anchor_rows(length, gram), ANCHORS), "anchors")
-    contexts = staged(anchors.groupBy("gram", "high", "low").agg(
+    anchors = _repeated_anchors(scratch, long_texts, length, gram)
+    contexts = scratch.stage(anchors.groupBy("gram", "high", "low").agg(
         F.count(F.lit(1)).alias("places"), F.min(F.struct("doc_id", "text_key", "place")).alias("at")), "contexts")
     # Contexts that occur once need the suffix array, if their anchor has others.
-    mixed = staged(contexts.groupBy("gram").agg(
+    mixed = scratch.stage(contexts.groupBy("gram").agg(
         F.count(F.lit(1)).alias("rows"), F.min("places").alias("fewest")).where("rows > 1 AND fewest = 1").select(
         "gram", F.ceil(F.col("rows") / BLOCK_ROWS).alias("parts")), "mixed")
     wanted = contexts.join(mixed, "gram").groupBy("at.doc_id", "at.text_key").agg(F.collect_list(F.struct(
         "at.place", "gram", "high", "low", (F.col("places") == 1).alias("single"), "parts")).alias("wanted"))
-    sides = long_texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(
-        "text", "wanted").mapInPandas(_context_cutter(length, gram), CONTEXTS)
+    sides = scratch.stage(long_texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select(
+        "text", "wanted").mapInPandas(_context_cutter(length, gram), CONTEXTS), "sides")
+    scratch.release()
     # Every part of a group meets every other and itself, each two in a group of their own.
     part, other = F.pmod("high", "parts"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     met = sides.select("*", part.alias("part"), other.alias("other")).select(
@@ -224,11 +235,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
     # An anchor's contexts that occur more than once are repeated from end to end.
     whole = contexts.where("places > 1").select(
         "gram", "high", "low", F.lit(length - gram).alias("before"), F.lit(length).alias("after"))
-    reach = staged(found.unionByName(whole).groupBy("gram", "high", "low").agg(
+    reach = scratch.stage(found.unionByName(whole).groupBy("gram", "high", "low").agg(
         F.max("before").alias("before"), F.max("after").alias("after")), "reaches")
-    return anchors.join(reach, ["gram", "high", "low"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
+    spans = scratch.stage(anchors.join(reach, ["gram", "high", "low"]).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         F.greatest(F.col("place") - F.col("before"), F.lit(0)).alias("start"),
-        (F.col("place") + F.col("after")).alias("end"))).alias("spans"))
+        (F.col("place") + F.col("after")).alias("end"))).alias("spans")), "spans")
+    scratch.drop(anchors, contexts, mixed, sides, reach)
+    return spans
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -118,6 +118,36 @@ def test_passages_cut_in_mid_sentence(spark):
     assert max(left) < 28 and sum(left) < 40 * 11
 
 
+def test_repeated_sentences_equal_brute_force(spark):
+    """Sentences made up for the test; texts repeat their own and those of others."""
+    random.seed(17)
+    words = [f"w{n}" for n in range(60)]
+    sentences = [" ".join(random.choices(words, k=random.randint(1, 40))) + random.choice([". ", "! ", "\n"]) for _ in range(60)]
+    rows = [(n, "".join(random.choices(sentences, k=random.randint(0, 14)))) for n in range(80)]
+    rows += [(80, "ha " * 100), (81, "One two three four five six. Seven eight nine ten eleven twelve. " * 10), (82, None), (83, "")]
+    first, gone = {}, {}
+    for doc_id, text in rows:
+        lengths = np.array([len(sentence.split()) for sentence in passage_dedup.split_sentences(text)], dtype=np.int64)
+        own = (text or "").split()
+        hashed = np.array([passage_dedup.WordHashes()[word.strip(".!").lower()] for word in own], dtype=np.uint64)
+        starts = passage_dedup.sentence_starts(hashed, lengths).tolist() if own else []
+        gone[doc_id] = [False] * len(own)
+        on = {(start, next((e for e in starts[place + 2:] if e - start >= 20), None)) for place, start in enumerate(starts)}
+        back = {(next((s for s in starts[:max(0, place - 1)][::-1] if end - s >= 20), None), end) for place, end in enumerate(starts)}
+        for start, end in sorted(run for run in on | back if None not in run):
+            run = tuple(word.strip(".!").lower() for word in own[start:end])
+            where, begin, until = first.setdefault(run, (doc_id, start, end))
+            if (where, begin) != (doc_id, start):
+                for n in range(max(start, until) if where == doc_id else start, end):
+                    gone[doc_id][n] = True
+    out = passage_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"] or "").split() for r in out} == {
+        doc_id: [word for word, out in zip((text or "").split(), gone[doc_id]) if not out] for doc_id, text in rows}
+    kept = {r["doc_id"]: r["text"] for r in out}
+    assert len(kept[80].split()) == 20 and kept[81] == "One two three four five six. Seven eight nine ten eleven twelve. " * 2
+    assert kept[82] is None and kept[83] == ""
+
+
 def test_passages_of_texts_that_share_an_id(spark):
     """Words made up for the test; only the second text of document 2 repeats something."""
     passage, other = (" ".join(f"{start}{n}" for n in range(50)) + "." for start in ("word", "other"))

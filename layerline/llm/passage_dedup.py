@@ -131,44 +131,51 @@ def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     return spans
 
 
-def _own_spans(text: str, spans: Iterable[dict], known: WordHashes) -> list[tuple[int, int]]:
-    """Those of ``spans`` whose words ``text`` has; the others come from another text of the same id."""
-    words = np.array([known[word] for word in _WORD.findall(text)], dtype=np.uint64).tobytes()
-    return [(max(span["first"], span["kept"]), span["end"]) for span in spans if span["high"] == int.from_bytes(
-        xxhash.xxh3_128_digest(words[8 * span["first"]:8 * span["end"]])[:8], "little", signed=True)]
-
-
-def cut_words(text: str, spans: Iterable[tuple[int, int]]) -> tuple[int, int, str]:
-    """How many sentences ``text`` has, how many of them lose words, and the text without the words of ``spans``."""
-    sentences = split_sentences(text)
-    gone = np.zeros(len(_WORD.findall(text)), dtype=bool)
-    for first, end in spans:
-        gone[first:end] = True
+def _removed_words(words: np.ndarray, spans: Iterable[dict]) -> np.ndarray:
+    """Which of a text's words its ``spans`` remove; those that the text doesn't have come from another one of the same id."""
+    gone, hashed = np.zeros(len(words), dtype=bool), words.tobytes()
+    for span in spans:
+        digest = xxhash.xxh3_128_digest(hashed[8 * span["first"]:8 * span["end"]])
+        if span["high"] == int.from_bytes(digest[:8], "little", signed=True):
+            gone[max(span["first"], span["kept"]):span["end"]] = True
+    return gone
+
+
+def cut_words(sentences: list[str], lengths: list[int], gone: np.ndarray) -> tuple[int, str]:
+    """How many sentences lose words, and the text without the words that are ``gone``."""
     kept, lost, at, whole = [], 0, 0, False
-    for sentence in sentences:
-        places = [match.start() for match in _WORD.finditer(sentence)]
-        own = gone[at:at + len(places)]
-        at += len(places)
+    for sentence, length in zip(sentences, lengths):
+        own = gone[at:at + length]
+        at += length
         # Marks without a word go with the sentence before them.
-        whole = bool(own.all()) if places else whole
-        lost += whole or bool(own.any())
-        if not whole:
+        whole = bool(own.all()) if length else whole
+        if whole:
+            lost += 1
+        elif own.any():
+            lost += 1
+            places = [match.start() for match in _WORD.finditer(sentence)]
             edges = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
             start = 0
             for first, end in zip(edges[::2], edges[1::2]):
                 kept.append(sentence[start:places[first] if first else 0])
-                start = places[end] if end < len(places) else len(sentence)
+                start = places[end] if end < length else len(sentence)
             kept.append(sentence[start:])
-    return len(sentences), lost, "".join(kept)
+        else:
+            kept.append(sentence)
+    return lost, "".join(kept)
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows, known = [], WordHashes()
     for text, own in zip(texts, spans):
+        sentences = split_sentences(text)
         if own is None or text is None:
-            rows.append((len(split_sentences(text)), 0, text))
-        else:
-            rows.append(cut_words(text, _own_spans(text, own, known)))
+            rows.append((len(sentences), 0, text))
+            continue
+        words = [_WORD.findall(sentence) for sentence in sentences]
+        lengths = list(map(len, words))
+        hashed = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.uint64, sum(lengths))
+        rows.append((len(sentences), *cut_words(sentences, lengths, _removed_words(hashed, own))))
     return pd.DataFrame(rows, columns=["n_sentences", "n_removed", "text"])
 
 

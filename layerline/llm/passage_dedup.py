@@ -123,6 +123,7 @@ def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     earliest = runs.groupBy("high", "low").agg(
         F.min(F.struct("doc_id", "first", "end")).alias("earliest"), F.count(F.lit(1)).alias("places"))
     earliest = scratch.stage(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
+    scratch.release()
     later = runs.join(earliest, ["high", "low"]).where(
         (F.col("doc_id") != F.col("earliest.doc_id")) | (F.col("first") != F.col("earliest.first")))
     kept = F.when(F.col("doc_id") == F.col("earliest.doc_id"), F.col("earliest.end")).otherwise(0).alias("kept")

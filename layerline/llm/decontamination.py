@@ -46,7 +46,7 @@ class SuffixAutomaton:
     the window of that length in that state.
     """
 
-    def __init__(self, items: Iterable[tuple[str, bytes]], window: int = WINDOW) -> None:
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int = WINDOW) -> None:
         self.edges: list[dict[bytes, int]] = [{}]
         self.links, self.lengths = [-1], [0]
         texts = [(name, words) for name, text in items if (words := words_of(text))]
@@ -171,7 +171,7 @@ def _scanner(automaton: Broadcast):
             spans, found = automaton.value.scan(words)
             if len(known):
                 spans = _merged([*spans, *((hit["first"], hit["last"]) for hit in known)])
-            rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(found.union(names)),
+            rows.append((len(words), [{"first": a, "last": b} for a, b in spans], sorted(found.union(names) - {None}),
                          _without(text, spans) if spans else None))
         return pd.DataFrame(rows, columns=["n_words", "hits", "items", "kept"])
 
@@ -179,14 +179,14 @@ def _scanner(automaton: Broadcast):
     return scan.asNondeterministic()
 
 
-def _item_sets(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[str, bytes]]]:
+def _item_sets(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[str | None, bytes]]]:
     """The items in sets of about ``most_words`` words at most, one set at a time on the driver."""
     words = F.regexp_count("text", F.lit("[0-9A-Za-z\\x{80}-\\x{10FFFF}]+"))
-    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
+    items = benchmark.where("text IS NOT NULL").select(
         F.col("item_id").cast("string").alias("item"), F.encode("text", "UTF-8").alias("text"), words.alias("words"))
     sets = (items.agg(F.sum("words")).first()[0] or 0) // most_words + 1
     for part in range(sets):
-        own = items.where(F.pmod(F.xxhash64("item"), F.lit(sets)) == part)
+        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(sets)) == part)
         yield [(row["item"], bytes(row["text"])) for row in own.select("item", "text").collect()]
 
 
@@ -197,7 +197,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     It holds the text's ``n_words``; ``hits``, the spans of words inside
     benchmark windows, from ``first`` to ``last``; ``items``, the item ids of
     those windows, sorted; and ``kept``, the text without the hits, null if there
-    are none. A null text has no words. Items without an id or a text are left out.
+    are none. A null text has no words. Items without a text are left out; those
+    without an id are found like any other, but not named.
     """
     context = docs.sparkSession.sparkContext
     out = docs.withColumn(into, F.lit(None).cast(f"struct<{LEAKS.replace(' ', ':').replace(',:', ',')}>"))

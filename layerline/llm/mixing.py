@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layerline.llm.rows import numbered
 from layerline.sources.landing import read_table
 from layerline.sources.staging import staged
 
@@ -115,9 +116,9 @@ def mix_sizes(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
     """``sized`` (``doc_id``, ``source``, ``size``) with ``source_size``, ``target`` and ``copies``, from 0 to 3.
 
     Documents without words are kept once; they count for nothing. Rows that
-    repeat are rounded one by one.
+    repeat are rounded one by one. Further columns of ``sized`` stay.
     """
-    sized = staged(sized.select("doc_id", "source", "size"), "sizes")
+    sized = staged(sized, "sizes")
     histogram = staged(sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("rows")), "histogram")
     sizes = histogram.groupBy("source").agg(
         F.sum(F.col("rows") * F.col("size")).alias("source_size"), F.sum("rows").alias("source_rows"))
@@ -130,19 +131,18 @@ def mix_sizes(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame
     rate = F.least(F.exp(F.coalesce("tilt", F.lit(0.0)) * F.col("size")), F.lit(float(CEILING)))
     parts = F.ceil(F.col("source_rows") / ROUNDED_TOGETHER)
     rated = sized.join(known, F.col("source").eqNullSafe(F.col("known"))).select(
-        "doc_id", "source", "size", "source_size", "target", rate.alias("rate"),
-        F.pmod(F.xxhash64("doc_id"), parts).alias("part"))
-    return rated.groupBy("source", "part").applyInPandas(
-        _round_rates, "doc_id long, source string, size long, source_size long, target double, copies int")
+        *sized.columns, "source_size", "target", rate.alias("rate"),
+        F.pmod(F.xxhash64(F.coalesce("doc_id", "size")), parts).alias("part"))
+    rounded = rated.drop("rate", "part").withColumn("copies", F.lit(0)).schema
+    return rated.groupBy("source", "part").applyInPandas(_round_rates, rounded)
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it, 0 to 3 times; columns as they were."""
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    copies = mix_sizes(sized, weights).groupBy("doc_id", "source").agg(F.max("copies").alias("__copies"))
-    copies = copies.where("__copies > 0").select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"), "__copies")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source")))
-    return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns)
+    rows = numbered(docs)
+    sized = rows.select("row", "doc.doc_id", "doc.source", count_words(F.col("doc.text")).alias("size"))
+    copies = mix_sizes(sized, weights).where("copies > 0").select("row", "copies")
+    return rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

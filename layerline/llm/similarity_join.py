@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerline.llm.rows import numbered
 from layerline.llm.words import WordGrams
 from layerline.operators.components import connected_components
 from layerline.sources.landing import read_table
@@ -194,7 +195,8 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     copies included. ``class_id`` is the smallest id among all documents that
     are linked directly or through others, its own where there are none. Texts
     without words, null and empty ones too, have no links. Rows without an id
-    take no part and have no class. Rows that share an id are told apart by text.
+    take no part and have no class. Ids should be unique: texts that share one
+    may share a class. ``drop_similar`` has no such condition.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     sketches = staged(known.mapInPandas(_sketcher(band_count(similarity, recall), BAND_HASHES), SKETCHES), "sketches")
@@ -215,9 +217,18 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, recall: float
 
 
 def drop_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id; columns as they were."""
-    later = join_similar(docs, similarity).where("class_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each class, that with the smallest id; columns as they were.
+
+    Rows are compared one by one: copies without an id or with a shared one go,
+    a different text with the same id stays. Rows without words all stay.
+    """
+    rows = numbered(docs)
+    classes = join_similar(rows.select(F.col("row").alias("doc_id"), "doc.text"), similarity)
+    linked = classes.where("links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    members = staged(linked.join(rows.select("row", "doc.doc_id"), "row"), "members")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    later = members.join(first.select("first.row"), "row", "left_anti").select("row")
+    return rows.join(later, "row", "left_anti").select("doc.*")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

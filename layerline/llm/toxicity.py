@@ -6,10 +6,15 @@ vectors over it, with document frequencies counted over the whole corpus. For
 each text the labelled examples with the highest cosine are found exactly: an
 inverted index keeps, for each term and block of examples, the largest weight,
 so blocks that cannot reach the best examples so far are never opened. The
-neighbours vote by similarity, and are returned as evidence.
+neighbours vote by similarity, and are returned as evidence. How often such a vote
+is right is learnt from the examples themselves, each judged by the others, so that
+a score is the probability of the label.
 
-Only the model, which is bounded by ``EXAMPLES`` and ``TERMS``, is sent to the
-executors; the corpus is scored where it is read, without a shuffle.
+Words that go with no label are left out of the vectors: they are most of a text, and
+with them the nearest examples are those on the same subject, toxic or not.
+
+Only the model, which is bounded by ``EXAMPLES``, is sent to the executors; the corpus
+is scored where it is read, without a shuffle.
 """
 
 from __future__ import annotations
@@ -25,12 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from layerline.llm.words import WordGrams
+from layerline.llm.similarity_join import join_similar
 from layerline.sources.landing import read_table
+from layerline.sources.staging import staged
 
-# Bounds of the model: labelled texts it learns from, and terms of its vocabulary.
+# The bound of the model: labelled texts it learns from.
 EXAMPLES = 20_000
-TERMS = 5_000
 # A term must lie this many standard deviations above its expected count in toxic texts.
 LEAST_DEVIATION = 8.0
 LEAST_TEXTS = 5
@@ -105,6 +110,7 @@ class ExampleIndex:
         self.largest = np.zeros(len(self.idf) * self.blocks)
         np.maximum.at(self.largest, slot, self.weights)
         self.largest = self.largest.reshape(len(self.idf), self.blocks)
+        self.slope, self.offset = 1.0, 0.0
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text, of length 1."""
@@ -132,16 +138,65 @@ class ExampleIndex:
             places, cosines = places[best], cosines[best]
         return places, cosines
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """The share of toxic neighbours by similarity, and those neighbours."""
-        counts = self.vocabulary.counts(text)
+    def vote(self, counts: dict[int, int], own_id: int | None = None) -> tuple[float, np.ndarray, np.ndarray]:
+        """The share of toxic neighbours by similarity, and their places and cosines; ``own_id`` is no neighbour."""
         if not counts:
-            return self.prior, []
-        places, cosines = self.nearest(*self.vector(counts))
-        toxic = self.toxic[places]
-        score = (PRIOR_WEIGHT * self.prior + float(cosines @ toxic)) / (PRIOR_WEIGHT + float(cosines.sum()))
-        return score, [{"doc_id": i, "similarity": s, "toxic": t}
-                       for i, s, t in zip(self.ids[places].tolist(), cosines.tolist(), toxic.tolist())]
+            return self.prior, np.zeros(0, np.int64), np.zeros(0)
+        places, cosines = self.nearest(*self.vector(counts), NEIGHBOURS + (own_id is not None))
+        if own_id is not None:
+            others = self.ids[places] != own_id
+            places, cosines = places[others][:NEIGHBOURS], cosines[others][:NEIGHBOURS]
+        toxic = float(cosines @ self.toxic[places])
+        return (PRIOR_WEIGHT * self.prior + toxic) / (PRIOR_WEIGHT + float(cosines.sum())), places, cosines
+
+    def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn from votes with a known outcome how probable the label is at each vote."""
+        self.slope, self.offset = fit_logistic(_logit(votes), toxic)
+
+    def score(self, text: str | None) -> tuple[float, list[dict]]:
+        """The probability that ``text`` is toxic, and the neighbours that speak for and against it."""
+        vote, places, cosines = self.vote(self.vocabulary.counts(text))
+        score = float(_probability(self.slope * _logit(vote) + self.offset))
+        return score, [{"doc_id": i, "similarity": s, "toxic": t} for i, s, t in zip(
+            self.ids[places].tolist(), cosines.tolist(), self.toxic[places].tolist())]
+
+
+def _logit(share: np.ndarray | float) -> np.ndarray | float:
+    share = np.clip(share, 1e-4, 1 - 1e-4)
+    return np.log(share / (1 - share))
+
+
+def _probability(logit: np.ndarray | float) -> np.ndarray | float:
+    return 1 / (1 + np.exp(-logit))
+
+
+def fit_logistic(x: np.ndarray, outcome: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve through ``outcome`` (0 or 1) over ``x``.
+
+    A weak pull towards slope 1 and offset 0 keeps them finite where ``x`` tells the
+    outcomes apart without fault. A slope that isn't positive, or a single kind of
+    outcome, says nothing about ``x``: then they are 1 and 0.
+    """
+    if not 0 < outcome.sum() < len(outcome):
+        return 1.0, 0.0
+    inputs, start = np.stack([x, np.ones(len(x))], axis=1), np.array([1.0, 0.0])
+
+    def loss(at: np.ndarray) -> float:
+        logits = inputs @ at
+        return float((np.logaddexp(0, logits) - outcome * logits).sum() + ((at - start) ** 2).sum() / 2)
+
+    at = start
+    for _ in range(100):
+        expected = _probability(inputs @ at)
+        slope = inputs.T @ (expected - outcome) + at - start
+        curve = (inputs * (expected * (1 - expected))[:, None]).T @ inputs + np.eye(2)
+        step = np.linalg.solve(curve, slope)
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        at = at - step
+        if np.abs(step).max() <= 1e-9:
+            break
+    return (float(at[0]), float(at[1])) if at[0] > 0 else (1.0, 0.0)
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,14 +223,7 @@ def _frequency_counter(vocabulary: Broadcast):
     return count
 
 
-def _least_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each text's least n-gram hash, which near copies mostly share."""
-    of = WordGrams().of
-    for batch in batches:
-        yield batch.assign(least=[int(grams[0] >> np.uint64(1)) if len(grams := of(text)) else -1 for text in batch["text"]])
-
-
-def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
+def choose_terms(examples: DataFrame) -> list[str]:
     """The terms that occur in toxic examples far more often than chance explains, the most telling first.
 
     A term tells as much as the share of toxic texts among those that have it, by
@@ -192,23 +240,24 @@ def choose_terms(examples: DataFrame, most: int = TERMS) -> list[str]:
     own, texts, z = F.col("toxic") / F.col("texts"), F.col("texts"), 1.64
     telling = (own + z * z / 2 / texts - z * F.sqrt(own * (1 - own) / texts + z * z / 4 / texts / texts)) / (1 + z * z / texts)
     chosen = counts.where((texts >= LEAST_TEXTS) & (deviation >= LEAST_DEVIATION) & (telling > 0.5))
-    return [row["term"] for row in chosen.orderBy(telling.desc(), "term").limit(most).select("term").collect()]
+    return [row["term"] for row in chosen.orderBy(telling.desc(), "term").select("term").collect()]
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_terms: int = TERMS) -> ExampleIndex:
+def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES) -> ExampleIndex:
     """The model of ``labels`` (``doc_id``, ``toxic``) over ``docs`` (``doc_id``, ``text``).
 
     At most ``most_examples`` labelled documents are used, chosen by id hash.
-    Copies and most near copies count once, so that one copied text does not make
+    Near copies with the same label count once, so that one copied text does not make
     its words look toxic. Without both kinds of labels there are no terms, and every text gets
     the share of toxic examples, 0 without any labels.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "toxic").limit(most_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
-    examples = labelled.mapInPandas(_least_grams, "doc_id long, toxic int, text string, least long").groupBy(
-        "least").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("one")).select("one.*").persist()
-    vocabulary = Vocabulary(choose_terms(examples, most_terms))
+    labelled = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled")
+    classes = join_similar(labelled).select("doc_id", "class_id").distinct()
+    examples = staged(labelled.join(classes, "doc_id").groupBy("class_id", "toxic").agg(
+        F.min(F.struct("doc_id", "text")).alias("one")).select("one.doc_id", "toxic", "one.text"), "examples")
+    vocabulary = Vocabulary(choose_terms(examples))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     frequencies, texts = np.zeros(len(vocabulary.numbers)), 0
     counted = docs.select("text").mapInPandas(_frequency_counter(shared), "term long, texts long")
@@ -225,9 +274,19 @@ def fit(docs: DataFrame, labels: DataFrame, most_examples: int = EXAMPLES, most_
                                 "terms": [list(c) for c in counts], "counts": [list(c.values()) for c in counts]})
 
     rows = examples.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, counts array<int>").collect()
-    examples.unpersist()
-    return ExampleIndex(vocabulary, frequencies, texts, [
+    model = ExampleIndex(vocabulary, frequencies, texts, [
         (row["doc_id"], row["toxic"], dict(zip(row["terms"], row["counts"]))) for row in rows])
+    uncalibrated = docs.sparkSession.sparkContext.broadcast(model)
+
+    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = uncalibrated.value
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "vote": [
+                index.vote(index.vocabulary.counts(text), doc_id)[0] for doc_id, text in zip(batch["doc_id"], batch["text"])]})
+
+    known = examples.select("doc_id", "toxic", "text").mapInPandas(votes, "toxic int, vote double").collect()
+    model.calibrate(np.array([row["vote"] for row in known]), np.array([row["toxic"] for row in known]))
+    return model
 
 
 def with_scores(docs: DataFrame, model: ExampleIndex, into: str = "toxicity") -> DataFrame:

@@ -9,8 +9,9 @@ significant digit downward: rows with the digit set come before the others, as
 long as there are places left. What is still tied after the last digit has
 equal scores, and the smaller ids win.
 
-Query batches meet index blocks pairwise, each pair in a task of its own size;
-only each pair's best rows travel on.
+Query batches meet index blocks pairwise, each pair in a task of its own. Blocks
+and batches are about equally large and are shuffled once each, not once for every
+pair; only each pair's best rows travel on.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SCALE = 64
 TOP = 20
 QUERY_STEP = 20
 BLOCK_ROWS = 32_768
-BATCH_QUERIES = 64
+BATCH_QUERIES = 4_096
 
 INDEX = "block long, ids array<long>, lowest array<long>, digits int, slices binary"
 MATCHES = "query_id long, vec_id long, score long"
@@ -187,13 +188,16 @@ def top_matches(index: DataFrame, queries: DataFrame, top: int = TOP, batch_quer
     ``queries`` has ``vec_id`` and a quantised ``vector``. Index rows with the
     query's id are its own and no match. Equal scores rank by smaller id.
     """
-    batches = queries.count() // batch_queries + 1
-    dealt = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(batches)).alias("batch")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    # A stated set of queries against every index block, two blocks of rows at a time.
-    pairs = staged(index, "index").crossJoin(staged(dealt, "queries"))
-    tasks = max(batches, pairs.sparkSession.sparkContext.defaultParallelism)
-    found = pairs.repartition(tasks, "batch", "block").mapInPandas(_searcher(top), MATCHES)
+    index = staged(index.withColumn("block", F.col("block").cast("int")), "index")
+    blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
+    # Few blocks meet smaller batches, so that there is a pair for every core.
+    batches = max(queries.count() // batch_queries + 1, -(-index.sparkSession.sparkContext.defaultParallelism // blocks))
+    batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int").alias("batch")
+    dealt = queries.groupBy(batch).agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    # A stated set of queries against every index block: each task reads one block and one batch.
+    pairs = index.repartitionById(blocks, "block").hint("shuffle_replicate_nl").crossJoin(
+        dealt.repartitionById(batches, "batch"))
+    found = pairs.mapInPandas(_searcher(top), MATCHES)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
         "query_id", "rank", "vec_id", "score")

@@ -81,6 +81,17 @@ def test_each_source_gets_its_share(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_rows_without_ids_are_mixed_one_by_one(spark):
+    """Texts made up for the test. Each source has its share, though ids are missing or shared."""
+    random.seed(8)
+    rows = [(None if n % 3 else 7, "ab"[n % 4 == 0], " w" * random.randint(1, 60)) for n in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    expected = _targets({s: sum(t.count("w") for _, own, t in rows if own == s) for s in "ab"})
+    words = F.sum(mixing.count_words(F.col("text"))).alias("words")
+    for source, taken in mixing.mix_documents(docs).groupBy("source").agg(words).collect():
+        assert taken == pytest.approx(expected[source], rel=0.01)
+
+
 @pytest.mark.parametrize("block_rows", [32_768, 100])
 def test_search_against_all_products(spark, block_rows):
     """Vectors made up for the test: repeated ones give ties, and some are faulty."""
@@ -92,6 +103,7 @@ def test_search_against_all_products(spark, block_rows):
     quantised = vector_search.quantise(table)
     index = vector_search.build_index(quantised, block_rows)
     found = vector_search.top_matches(index, quantised.where("vec_id % 20 = 0"), top=7, batch_queries=9).collect()
+    assert vector_search.top_matches(index.limit(0), quantised).count() == 0
     whole = {i: np.floor(64 * np.array(v)) for i, v in vectors}
     expected = []
     for query in (i for i in whole if i % 20 == 0):

@@ -59,7 +59,19 @@ def test_similar_documents(spark, texts, monkeypatch, block_rows):
     rows = similarity_join.join_similar(docs, recall=0.999999).collect()
     assert {r["doc_id"]: (r["class_id"], r["links"]) for r in rows} == _jaccard_classes(texts) | {None: (None, 0)}
     kept = similarity_join.drop_similar(docs).select("doc_id").collect()
-    assert {r[0] for r in kept} == {c for c, _ in _jaccard_classes(texts).values()} | {None}
+    assert sorted(r[0] for r in kept) == sorted({c for c, _ in _jaccard_classes(texts).values()})
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    """Texts made up for the test; ids are shared or missing, and rows repeat on purpose."""
+    long = [" ".join(f"{letter}{n}" for n in range(40)) for letter in "abc"]
+    rows = [(1, long[0]), (2, long[0] + " more"), (2, long[1]), (3, long[2]), (3, long[2]), (None, long[2]), (None, "alone"),
+            (None, None), (None, None), (4, "")]
+    docs = spark.createDataFrame([(*row, 0, "x") for row in rows], "doc_id long, text string, row int, doc string")
+    kept = similarity_join.drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"] or 0, r["text"] or "") for r in kept.collect())) == sorted(
+        [(1, long[0]), (2, long[1]), (3, long[2]), (0, "alone"), (0, ""), (0, ""), (4, "")])
 
 
 def test_empty_tables(spark):

@@ -56,6 +56,15 @@ def test_leaks_with_one_or_more_automata(leaky, most_words):
     assert hits == [(0, 2, 2, "b"), (1, 65, 30, "a"), (2, 2, 0), (3, 0, 0), (4, 0, 0), (5, 30, 30, "a"), (5, 30, 30, "a")]
 
 
+@pytest.mark.parametrize("most_words", [300_000, 3])
+def test_items_without_an_id_are_found_but_not_named(spark, most_words):
+    """Texts made up for the test."""
+    docs = spark.createDataFrame([(1, "so one two three, four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two"), (None, "three four"), ("a", "six")], "item_id string, text string")
+    leaks = decontamination.find_leaks(docs, items, most_words=most_words).select("leaks.*").first()
+    assert [(h["first"], h["last"]) for h in leaks["hits"]] == [(1, 4), (6, 6)] and leaks["items"] == ["a"]
+
+
 def test_passages_are_cut_and_covered_documents_go(leaky):
     rows = decontamination.decontaminate(*leaky).collect()
     assert {r["leaks"] for r in rows} == {7}  # a column of the same name stays as it was
@@ -99,6 +108,19 @@ def test_a_word_counts_as_its_most_telling_term():
     assert vocabulary.counts("Zorgblating zorgblat, zorgon quxfrump other") == {0: 1, 1: 2, 3: 1}
 
 
+def test_votes_become_probabilities():
+    """Outcomes are drawn with a known probability, which the fitted curve has to find again."""
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=20_000) * 2
+    slope, offset = toxicity.fit_logistic(x, (rng.random(len(x)) < 1 / (1 + np.exp(-(0.6 * x - 1)))).astype(int))
+    assert abs(slope - 0.6) < 0.05 and abs(offset + 1) < 0.1
+    assert toxicity.fit_logistic(x, np.ones(len(x))) == (1.0, 0.0)
+    apart, _ = toxicity.fit_logistic(x, (x > 0).astype(int))
+    assert 1 < apart < 1000
+
+
 def test_nearest_examples_are_exact():
     """The block bounds drop no example that a full comparison finds."""
     import numpy as np

@@ -6,9 +6,11 @@ revisit records that name it and carry no payload. Records that come as
 revisits, out of earlier archives, are joined to a response of their digest in
 the same way, so that archives of several crawls merge into one set.
 
-An archive is written by Spark's text writer: a record is one value, and the
-two line breaks that end a WARC record are the line separator. So archives are
-committed like any table and a lost executor leaves no half file behind.
+Records are packed into archives of bounded size, however long single pages are,
+because a reader holds one archive at a time. Spark's text writer writes each
+archive as one value, and the two line breaks that end its last record are the line
+separator. So archives are committed like any table and a lost executor leaves no
+half file behind.
 """
 
 from __future__ import annotations
@@ -24,8 +26,9 @@ from layerline.sources.staging import shared_path, staged
 
 # Payloads under this many bytes are cheaper to store again than to refer to.
 LEAST_SHARED_BYTES = 1000
-# A reader holds one archive file at a time.
-RECORDS_PER_FILE = 2000
+# An archive is larger only if it holds a single record.
+ARCHIVE_BYTES = 64 << 20
+RECORD_END = b"\r\n\r\n"
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("id long, url string, payload binary, payload_bytes long, digest string, record_type string, "
@@ -72,8 +75,29 @@ def _record_id(of: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), of.cast("string"), F.lit(">"))
 
 
-def write_archives(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write resolved ``records`` as WARC files with fresh headers below ``path``."""
+def _packer(archive_bytes: int):
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Records joined into archives; the end of an archive's last record is left to the writer."""
+        held, size = [], 0
+        for batch in batches:
+            for record in batch["record"]:
+                length = len(record) + len(RECORD_END)
+                if held and size + length > archive_bytes:
+                    yield pd.DataFrame({"archive": [RECORD_END.join(held)]})
+                    held, size = [], 0
+                held.append(record)
+                size += length
+        if held:
+            yield pd.DataFrame({"archive": [RECORD_END.join(held)]})
+
+    return pack
+
+
+def write_archives(records: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write resolved ``records`` as WARC files with fresh headers below ``path``.
+
+    A file has at most ``archive_bytes``, unless a single record is longer.
+    """
     revisit = F.col("refers_to").isNotNull() | F.col("payload").isNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n"),
                     _header("Content-Length", F.col("payload_bytes")), F.lit("\r\n"))
@@ -92,8 +116,10 @@ def write_archives(records: DataFrame, path: str, records_per_file: int = RECORD
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _header("Content-Length", F.octet_length(F.col("block"))),
         F.lit("\r\n"))
-    (records.withColumn("block", block).select(F.concat(head, "block").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", records_per_file).text(path))
+    whole = records.withColumn("block", block).select(F.concat(head, "block").cast("binary").alias("record"))
+    archives = whole.mapInPandas(_packer(archive_bytes), "archive binary")
+    (archives.select(F.col("archive").cast("string")).write
+     .option("lineSep", RECORD_END.decode()).option("maxRecordsPerFile", 1).text(path))
 
 
 def _parse(archive: bytes) -> Iterator[tuple]:

@@ -203,7 +203,7 @@ def test_archives_round_trip(spark, tmp_path):
             (5, "http://a/5", "short"), (6, "http://a/6", None), (7, "http://a/7", ""), (8, "http://a/8", page + " ")]
     pages = spark.createDataFrame([(*row, 0) for row in rows], "page_id long, url string, html string, digest int")
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    web_archives.write_archives(web_archives.resolve_revisits(web_archives.page_records(pages)), first, records_per_file=2)
+    web_archives.write_archives(web_archives.resolve_revisits(web_archives.page_records(pages)), first, archive_bytes=6000)
     records = web_archives.read_archives(spark, first)
     got = {r["id"]: (r["record_type"], r["refers_to"], r["payload_bytes"], r["digest"]) for r in records.collect()}
     assert got == {n: ("revisit" if n < 3 else "response", 3 if n < 3 else None, len((html or "").encode()),
@@ -216,3 +216,31 @@ def test_archives_round_trip(spark, tmp_path):
     web_archives.write_archives(web_archives.resolve_revisits(both), second)
     merged = {r["id"]: r["refers_to"] for r in web_archives.read_archives(spark, second).collect()}
     assert merged == {1: 9, 2: 9, 3: 9, 4: None, 5: None, 6: None, 7: None, 8: None, 9: None}
+
+
+def test_archives_of_random_pages_have_bounded_files(spark, tmp_path):
+    """Pages made up for the test: many share a payload, ids and urls miss or repeat, some pages are very long."""
+    random.seed(12)
+    bodies = ["", "x" * 999, "x" * 1000, "é" * 500, "long " * 600_000, "other " * 400_000]
+    bodies += ["".join(random.choices("ab <>\r\n", k=random.randint(0, 3000))) for _ in range(20)]
+    rows = [(n, random.choice(["http://a/1", "http://b/é", None]), random.choice([*bodies, None])) for n in range(300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    path, limit = str(tmp_path / "archives"), 50_000
+    web_archives.write_archives(web_archives.resolve_revisits(web_archives.page_records(pages)), path, limit)
+    payloads = {n: (html or "").encode() for n, _, html in rows}
+    newest = {payload: n for n, payload in payloads.items() if len(payload) >= 1000}  # ids ascend, the largest stays
+    expected = {}
+    for n, url, _ in rows:
+        response = newest.get(payloads[n], n)
+        expected[n] = (url, len(payloads[n]), hashlib.sha1(payloads[n]).hexdigest(),
+                       *(("response", None, payloads[n]) if response == n else ("revisit", response, None)))
+    found = web_archives.read_archives(spark, path).collect()
+    assert len(found) == len(rows)
+    assert {r["id"]: (r["url"], r["payload_bytes"], r["digest"], r["record_type"], r["refers_to"],
+                      r["payload"] if r["payload"] is None else bytes(r["payload"])) for r in found} == expected
+    files = [file.read_bytes() for file in (tmp_path / "archives").glob("part-*")]
+    assert all(len(file) <= limit or len(list(web_archives._parse(file))) == 1 for file in files)
+    assert len(files) < 40  # short records share files
+    nothing = web_archives.resolve_revisits(web_archives.page_records(pages.limit(0)))
+    web_archives.write_archives(nothing, str(tmp_path / "empty"))
+    assert web_archives.read_archives(spark, str(tmp_path / "empty")).count() == 0

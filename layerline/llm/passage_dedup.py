@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from layerline.sources.landing import read_table
-from layerline.sources.staging import Scratch, staged
+from layerline.sources.staging import Scratch
 
 RUN_SENTENCES = 2
 RUN_WORDS = 20
@@ -123,11 +123,10 @@ def repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     earliest = runs.groupBy("high", "low").agg(
         F.min(F.struct("doc_id", "first", "end")).alias("earliest"), F.count(F.lit(1)).alias("places"))
     earliest = scratch.stage(earliest.where("places > 1").select("high", "low", "earliest"), "earliest")
-    scratch.release()
     later = runs.join(earliest, ["high", "low"]).where(
         (F.col("doc_id") != F.col("earliest.doc_id")) | (F.col("first") != F.col("earliest.first")))
     kept = F.when(F.col("doc_id") == F.col("earliest.doc_id"), F.col("earliest.end")).otherwise(0).alias("kept")
-    spans = staged(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end", "high", kept)).alias("spans")), "spans")
+    spans = scratch.stage(later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end", "high", kept)).alias("spans")), "spans")
     scratch.drop(runs, earliest)
     return spans
 
